@@ -15,12 +15,15 @@ Rules shared by the builders:
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantline.functions.dates import parse_date
 from grantline.functions.text import assignee_name, full_name
 from grantline.operators.dedup import first_by, last_by
+from grantline.plans.sqltext import over_raw, sql_clean
 
 
 def locations_table(raw_location: DataFrame) -> DataFrame:
@@ -141,3 +144,93 @@ def citations_table(raw_citation: DataFrame) -> DataFrame:
     return raw_citation.select(
         "patent_id", "citation_patent_id", F.col("citation_category").alias("category")
     )
+
+
+# ---------------------------------------------------------------- jobs
+
+
+def _raw_tables(spark: SparkSession, source):
+    from grantline.plans.catalog import RawTables, catalog
+
+    t = catalog(spark, source)
+    if not isinstance(t, RawTables):
+        raise ValueError("building curated tables needs a folder of raw bulk tables")
+    return t
+
+
+def _written(spark: SparkSession, df: DataFrame, out_dir: str | None, name: str) -> DataFrame:
+    from grantline.sources.sinks import scratch_dir, write_table
+
+    root = out_dir or scratch_dir(spark, "tables")
+    return spark.read.parquet(write_table(df, root, name))
+
+
+def build_locations(spark: SparkSession, source) -> DataFrame:
+    """The location lookup (last record per id wins); used by the entity builders."""
+    return _raw_tables(spark, source).locations
+
+
+def build_filing_dates(spark: SparkSession, source) -> DataFrame:
+    """Earliest valid filing date per patent id; used by the patents builder."""
+    return _raw_tables(spark, source).filing_dates
+
+
+def build_patents(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
+    """Write and return the curated patents table."""
+    return _written(spark, _raw_tables(spark, source).patents, out_dir, "patents")
+
+
+def build_inventors(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
+    """Write and return the curated inventors table."""
+    return _written(spark, _raw_tables(spark, source).inventors, out_dir, "inventors")
+
+
+def build_companies(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
+    """Write and return the curated companies table."""
+    return _written(spark, _raw_tables(spark, source).companies, out_dir, "companies")
+
+
+def build_patent_links(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
+    """Write and return the curated link table."""
+    return _written(spark, _raw_tables(spark, source).patent_links, out_dir, "patent_links")
+
+
+def build_classifications(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
+    """Write and return the curated classifications table."""
+    return _written(spark, _raw_tables(spark, source).classifications, out_dir, "classifications")
+
+
+def build_citations(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
+    """Write and return the curated citations table."""
+    return _written(spark, _raw_tables(spark, source).citations, out_dir, "citations")
+
+
+def clean_raw_strings(spark: SparkSession, source, table: str = "raw_patent", tokens=None) -> DataFrame:
+    """A raw table with every string column cleaned: tokens to NULL, Unicode whitespace trimmed.
+
+    Every column of the table is kept (not only those the builders read) and
+    no row is added or dropped.
+    """
+    from grantline.functions.text import MISSING_TOKENS
+    from grantline.sources.raw import clean_strings
+
+    t = _raw_tables(spark, source)
+    df = spark.read.parquet(os.path.join(t.raw_dir, f"{table}.parquet"))
+    return clean_strings(df, MISSING_TOKENS if tokens is None else tokens, trim=table != "raw_citation")
+
+
+# Reference SQL of the builders over the raw tables.
+
+BUILD_LOCATIONS_SQL = over_raw("SELECT location_id, city, state, country FROM locations")
+BUILD_FILING_DATES_SQL = over_raw("SELECT patent_id, filing_date FROM filing_dates")
+BUILD_PATENTS_SQL = over_raw("SELECT * FROM patents")
+BUILD_INVENTORS_SQL = over_raw("SELECT * FROM inventors")
+BUILD_COMPANIES_SQL = over_raw("SELECT * FROM companies")
+BUILD_PATENT_LINKS_SQL = over_raw("SELECT * FROM patent_links")
+BUILD_CLASSIFICATIONS_SQL = over_raw("SELECT * FROM classifications")
+BUILD_CITATIONS_SQL = over_raw("SELECT * FROM citations")
+CLEAN_RAW_STRINGS_SQL = over_raw(
+    f"SELECT line_no, {sql_clean('patent_id')} AS patent_id, {sql_clean('patent_type')} AS patent_type, "
+    f"{sql_clean('patent_date')} AS patent_date, {sql_clean('patent_title')} AS patent_title, "
+    f"{sql_clean('num_claims')} AS num_claims FROM raw_patent"
+)

@@ -33,11 +33,13 @@ CSV_WRITE_OPTIONS = {
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run under the session's shared checkpoint folder.
 
-    The folder is named by ``spark.checkpoint.dir`` (shared storage on a cluster).
+    The folder is named by ``spark.checkpoint.dir`` (shared storage on a
+    cluster); without one, the SQL warehouse folder, which is shared as well.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    conf = spark.sparkContext.getConf()
+    root = conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        root = spark.conf.get("spark.sql.warehouse.dir")
     return os.path.join(root, "grantline", f"{label}-{uuid.uuid4().hex}")
 
 
