@@ -79,3 +79,33 @@ def bounded_reach(edges: DataFrame, k: int) -> DataFrame:
         frontier = grown.join(known, ["src", "dst"], "left_anti").checkpoint()
         known = known.unionByName(frontier).checkpoint()
     return known
+
+
+def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """``id, component``: the smallest node id of each node's connected component.
+
+    ``edges`` (``src, dst``) are read as undirected. Min-label propagation with
+    pointer jumping: each round a node takes the smallest label among itself and
+    its neighbours, then the label of that label. Labels are always ids of the
+    same component, only decrease, and stop changing once every node holds its
+    component's smallest id; the jump makes long chains collapse in a
+    logarithmic number of rounds instead of one hop per round.
+    """
+    _ensure_checkpoint_dir(edges)
+    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
+    labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
+    for _ in range(max_rounds):
+        from_neighbours = both.join(labels.select(F.col("id").alias("dst"), F.col("label").alias("nl")), "dst") \
+            .groupBy(F.col("src").alias("id")).agg(F.min("nl").alias("nl"))
+        hooked = labels.join(from_neighbours, "id", "left").select(
+            "id", F.least("label", F.coalesce("nl", "label")).alias("label"), F.col("label").alias("old")
+        )
+        jumped = hooked.join(
+            hooked.select(F.col("id").alias("label"), F.col("label").alias("ll")), "label", "left"
+        ).select("id", F.least("label", F.coalesce("ll", "label")).alias("label"), "old").checkpoint()
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("id", "label")
+        if changed == 0:
+            break
+    return labels.withColumnRenamed("label", "component")

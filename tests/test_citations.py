@@ -5,6 +5,7 @@ import pytest
 
 from grantline.operators.graph import bounded_reach, page_rank
 from grantline.plans import citations as C
+from grantline.plans.sqltext import over_raw
 
 from conftest import assert_same, duck_rows
 
@@ -65,9 +66,7 @@ def test_citation_rank_matches_dense_solve(spark):
 
     sf = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     got = {r["patent_id"]: r["score"] for r in C.citation_rank(spark, sf).collect()}
-    _, pairs = duck_rows(sf, C.CITATION_COUNTS_SQL.replace(
-        "SELECT citation_patent_id AS cited_patent_id, count(*) AS citing_patents FROM citation_pairs\nGROUP BY citation_patent_id",
-        "SELECT patent_id, citation_patent_id FROM citation_pairs"))
+    _, pairs = duck_rows(sf, over_raw("SELECT patent_id, citation_patent_id FROM citation_pairs"))
     nodes = sorted({x for p in pairs for x in p})
     edges = [p for p in pairs if p[0] != p[1]]
     want = dense_page_rank(nodes, edges)
