@@ -234,3 +234,20 @@ CLEAN_RAW_STRINGS_SQL = over_raw(
     f"{sql_clean('patent_date')} AS patent_date, {sql_clean('patent_title')} AS patent_title, "
     f"{sql_clean('num_claims')} AS num_claims FROM raw_patent"
 )
+
+
+def append_new_patents(spark: SparkSession, table_dir: str, batch: DataFrame) -> DataFrame:
+    """Append to the patents table at ``table_dir`` the batch rows whose id it lacks.
+
+    ``batch`` is a patents-shaped DataFrame built from later raw records (first
+    record per id within the batch). Existing rows never change and nothing is
+    deleted; running the same batch again appends nothing. The append commits
+    as one job, so a stopped run leaves the table as it was and a rerun
+    completes it.
+    """
+    existing = spark.read.parquet(table_dir).select("patent_id")
+    new_rows = batch.join(existing, "patent_id", "left_anti").select(*batch.columns)
+    # Stage the new rows first: the append must not read the table it grows.
+    staged = new_rows.checkpoint()
+    staged.write.mode("append").parquet(table_dir)
+    return spark.read.parquet(table_dir)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from grantline.plans.catalog import catalog
+from grantline.plans.sqltext import over_raw
 from grantline.schemas import CURATED_TABLES
 from grantline.sources.sinks import CSV_WRITE_OPTIONS, scratch_dir
 
@@ -67,3 +68,18 @@ def load_curated_tables(spark: SparkSession, source, out_dir: str | None = None,
     if export:
         export_clean_csv(spark, root, os.path.join(root, "exports"))
     return _counts_frame(spark, counts, "table_name")
+
+
+# Reference SQL: rows per written table, and rows per clean export.
+LOAD_CURATED_TABLES_SQL = over_raw("""
+SELECT 'patents' AS table_name, count(*) AS row_count FROM patents
+UNION ALL SELECT 'inventors', count(*) FROM inventors
+UNION ALL SELECT 'companies', count(*) FROM companies
+UNION ALL SELECT 'patent_links', count(*) FROM patent_links
+UNION ALL SELECT 'classifications', count(*) FROM classifications
+UNION ALL SELECT 'citations', count(*) FROM citations""")
+
+EXPORT_CLEAN_CSV_SQL = over_raw("""
+SELECT 'clean_patents' AS file_name, count(*) AS row_count FROM patents
+UNION ALL SELECT 'clean_inventors', count(*) FROM inventors
+UNION ALL SELECT 'clean_companies', count(*) FROM companies""")

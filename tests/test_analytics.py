@@ -4,7 +4,7 @@ import pytest
 
 from grantline.plans import analytics as A
 
-from conftest import assert_same
+from support import assert_same
 
 CASES = [
     (A.top_inventors, A.TOP_INVENTORS_SQL),

@@ -7,7 +7,7 @@ from grantline.operators.graph import bounded_reach, page_rank
 from grantline.plans import citations as C
 from grantline.plans.sqltext import over_raw
 
-from conftest import assert_same, duck_rows
+from support import assert_same, duck_rows
 
 CASES = [
     (C.citation_counts, C.CITATION_COUNTS_SQL),

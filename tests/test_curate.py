@@ -5,7 +5,7 @@ import pytest
 from grantline.plans import audits as Q
 from grantline.plans import curate as C
 
-from conftest import assert_same
+from support import assert_same
 
 CASES = [
     (C.build_locations, C.BUILD_LOCATIONS_SQL),

@@ -10,7 +10,7 @@ from grantline.plans import networks as N
 from grantline.plans import reports as R
 from grantline.plans.sqltext import over_raw
 
-from conftest import assert_same, duck_rows
+from support import assert_same, duck_rows
 
 CASES = [
     (N.coinventor_pairs, N.COINVENTOR_PAIRS_SQL),
