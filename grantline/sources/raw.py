@@ -88,5 +88,5 @@ def read_tsv(
     df = df.select(*columns)
     out = clean_strings(df, tokens, trim)
     return out.select(
-        *[F.col(c).cast("long").alias(c) if c in long_columns else F.col(c) for c in columns]
+        *[F.col(c).try_cast("long").alias(c) if c in long_columns else F.col(c) for c in columns]
     )

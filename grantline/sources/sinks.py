@@ -62,6 +62,11 @@ def export_csv(df: DataFrame, root: str, name: str, single_file: bool = False) -
     return path
 
 
+# Read-side marker for an unquoted empty field (NULL); a quoted empty field reads
+# as ''. The marker is a NUL character, which clean text never holds.
+_NULL_MARKER = "\u0000"
+
+
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a clean CSV export back with its table schema (the exact round trip)."""
     return (
@@ -69,7 +74,7 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         .option("header", "true")
         .option("quote", '"')
         .option("escape", '"')
-        .option("nullValue", "")
+        .option("nullValue", _NULL_MARKER)
         .option("emptyValue", "")
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
