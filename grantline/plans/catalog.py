@@ -106,13 +106,34 @@ class CuratedTables(Tables):
         raise AttributeError(name)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Spark can read (local, HDFS, object stores)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 def catalog(spark: SparkSession, source) -> Tables:
     """The ``Tables`` of ``source``: a raw folder, a curated folder or a ``Tables``."""
     if isinstance(source, Tables):
         return source
     path = str(source)
-    if os.path.isdir(os.path.join(path, "patents")) and not os.path.exists(
-        os.path.join(path, "raw_patent.parquet")
+    if path_exists(spark, os.path.join(path, "patents")) and not path_exists(
+        spark, os.path.join(path, "raw_patent.parquet")
     ):
         return CuratedTables(spark, path)
     return RawTables(spark, path)
+
+
+def query_tables(spark: SparkSession, source, sql: str, args: dict | None = None) -> DataFrame:
+    """Run SQL text over the curated tables, each registered as a temporary view.
+
+    Parameters are bound, never interpolated: ``query_tables(spark, src,
+    "SELECT * FROM patents WHERE year BETWEEN :lo AND :hi LIMIT :n",
+    {"lo": 1990, "hi": 2024, "n": 10})``.
+    """
+    t = catalog(spark, source)
+    for name in CURATED_TABLES:
+        t.table(name).createOrReplaceTempView(name)
+    return spark.sql(sql, args=args or {})

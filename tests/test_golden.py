@@ -100,3 +100,11 @@ def test_integrity_audit(spark, raw):
     assert got[("patent_links", "company_id", "foreign_key")] == 1
     assert got[("citations", "patent_id", "foreign_key")] == 0
     assert sum(got.values()) == 3
+
+
+def test_query_tables_binds_parameters(spark, raw):
+    from grantline.plans.catalog import query_tables
+
+    df = query_tables(spark, raw, "SELECT year, count(*) AS n FROM patents WHERE year BETWEEN :lo AND :hi "
+                                  "GROUP BY year ORDER BY year LIMIT :n", {"lo": 1990, "hi": 2024, "n": 5})
+    assert rows(df) == [(2019, 2), (2021, 1)]
