@@ -20,43 +20,101 @@ def _ensure_checkpoint_dir(df: DataFrame) -> None:
         sc.setCheckpointDir(path)
 
 
-def page_rank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-              max_iter: int = 500, checkpoint_every: int = 5) -> DataFrame:
+class Materializer:
+    """Cuts lineage by writing DataFrames as Parquet under the shared checkpoint folder.
+
+    Parquet is columnar and compressed, so it writes and reads far faster than
+    the row-serialized files of ``checkpoint()``. Each written step lives in its
+    own folder created by this run; ``release`` deletes a step once a later one
+    replaces it, and ``close`` deletes the run's folder.
+    """
+
+    def __init__(self, spark, label: str):
+        from grantline.sources.sinks import scratch_dir
+
+        self.spark = spark
+        self.root = scratch_dir(spark, label)
+        self.count = 0
+
+    def write(self, df: DataFrame) -> DataFrame:
+        self.count += 1
+        path = f"{self.root}/step-{self.count:05d}"
+        df.write.parquet(path)
+        out = self.spark.read.parquet(path)
+        out._grantline_path = path
+        return out
+
+    def _delete(self, path: str) -> None:
+        jvm = self.spark.sparkContext._jvm
+        hp = jvm.org.apache.hadoop.fs.Path(path)
+        hp.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hp, True)
+
+    def release(self, df: DataFrame) -> None:
+        path = getattr(df, "_grantline_path", None)
+        if path:
+            self._delete(path)
+
+    def close(self) -> None:
+        self._delete(self.root)
+
+
+def page_rank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-10,
+              max_iter: int = 500) -> DataFrame:
     """Stationary random-surfer scores: ``id, score`` for every node.
 
     ``edges`` has distinct ``src, dst`` (no self-loops needed); ``nodes`` has every
     distinct ``id``. A node without out-edges spreads its score evenly over all
-    nodes. Iterates until the L1 change falls below ``tol``.
+    nodes. Iterates until the L1 change falls below ``tol`` (the remaining L1
+    error is then below ``tol * damping / (1 - damping)``).
+
+    Ids are first replaced by dense longs (assigned once and written, so they
+    never change on recomputation); the rounds then join and aggregate on long
+    keys. One round is one join (edge weights with the current scores on the
+    source), one grouped sum over the messages and the current state together,
+    and one small action returning the change and the next dangling mass. Each
+    round's state is written to the checkpoint folder: a round reads the
+    previous state twice, so without the cut its plan would double every round,
+    and a lost executor recomputes at most one round.
     """
-    _ensure_checkpoint_dir(edges)
-    n = nodes.count()
+    spark = edges.sparkSession
+    store = Materializer(spark, "page-rank")
+    index = store.write(nodes.select("id", F.monotonically_increasing_id().alias("k")))
+    keyed = edges.join(index.select(F.col("id").alias("src"), F.col("k").alias("s")), "src").join(
+        index.select(F.col("id").alias("dst"), F.col("k").alias("t")), "dst"
+    ).select("s", "t")
+    out_deg = keyed.groupBy("s").agg(F.count(F.lit(1)).alias("deg"))
+    weighted = store.write(keyed.join(out_deg, "s").select("s", "t", (F.lit(1.0) / F.col("deg")).alias("w")))
+    has_out = out_deg.select(F.col("s").alias("k"), F.lit(True).alias("has_out"))
+    state = store.write(index.select("k").join(has_out, "k", "left").select(
+        "k", F.col("has_out").isNull().alias("dangling"), F.lit(1.0).alias("score")
+    ))
+    n, dangling_count = state.agg(F.count(F.lit(1)), F.count_if(F.col("dangling"))).first()
     if n == 0:
-        return nodes.select("id", F.lit(0.0).alias("score"))
-    out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = edges.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
-    weighted = weighted.checkpoint()
-    dangling_nodes = nodes.join(out_deg.select(F.col("src").alias("id")), "id", "left_anti")
-    dangling_nodes = dangling_nodes.withColumn("dangling", F.lit(True))
-    state = nodes.join(dangling_nodes, "id", "left").select(
-        "id", F.coalesce("dangling", F.lit(False)).alias("dangling"), F.lit(1.0 / n).alias("score")
-    ).checkpoint()
-    for i in range(1, max_iter + 1):
-        dangling_mass = state.where("dangling").agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
+        return index.select("id", F.lit(0.0).alias("score"))
+    state = store.write(state.select("k", "dangling", (F.col("score") / F.lit(n)).alias("score")))
+    dangling_mass = dangling_count / n
+    for _ in range(max_iter):
         base = (1.0 - damping) / n + damping * dangling_mass / n
-        contrib = weighted.join(state.select(F.col("id").alias("src"), "score"), "src").groupBy(
-            F.col("dst").alias("id")
-        ).agg(F.sum(F.col("score") * F.col("w")).alias("incoming"))
-        new = state.join(contrib, "id", "left").select(
-            "id", "dangling", F.col("score").alias("old"),
-            (F.lit(base) + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))).alias("score"),
+        messages = weighted.join(state.select(F.col("k").alias("s"), "score"), "s").select(
+            F.col("t").alias("k"), (F.col("score") * F.col("w")).alias("m"),
+            F.lit(None).cast("double").alias("old"), F.lit(None).cast("boolean").alias("dangling"),
+        )
+        current = state.select("k", F.lit(0.0).alias("m"), F.col("score").alias("old"), "dangling")
+        summed = messages.unionByName(current).groupBy("k").agg(
+            F.sum("m").alias("incoming"), F.max("old").alias("old"), F.max("dangling").alias("dangling")
         )
-        new = new.checkpoint() if i % checkpoint_every == 0 else new.cache()
-        delta = new.agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0]
-        previous, state = state, new.drop("old")
-        previous.unpersist()
+        new = store.write(summed.select(
+            "k", "dangling", "old", (F.lit(base) + F.lit(damping) * F.col("incoming")).alias("score")
+        ))
+        delta, dangling_mass = new.agg(
+            F.sum(F.abs(F.col("score") - F.col("old"))),
+            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("score"))), F.lit(0.0)),
+        ).first()
+        store.release(state)
+        state = new
         if delta < tol:
             break
-    return state.select("id", "score")
+    return index.join(state, "k").select("id", "score")
 
 
 def bounded_reach(edges: DataFrame, k: int) -> DataFrame:
