@@ -117,26 +117,43 @@ def page_rank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: fl
     return index.join(state, "k").select("id", "score")
 
 
+def dense_ids(store: Materializer, ids: DataFrame) -> DataFrame:
+    """``id, k``: a dense long key for each distinct ``id``, written once so it never
+    changes on recomputation. Joins and aggregates on long keys move and hash
+    far less data than on text ids."""
+    return store.write(ids.select("id").distinct().select("id", F.monotonically_increasing_id().alias("k")))
+
+
 def bounded_reach(edges: DataFrame, k: int) -> DataFrame:
     """Distinct ``src, dst`` pairs joined by a directed path of 1 to ``k`` edges.
 
     Semi-naive expansion: each round extends only the pairs first found in the
-    previous round, and drops pairs already known, so every pair is produced
-    about once per path length instead of once per path.
+    previous round and drops pairs found in any earlier round, so the rounds'
+    frontiers are disjoint and their union is the answer. Each frontier is
+    written to the checkpoint folder, which cuts the lineage.
     """
-    _ensure_checkpoint_dir(edges)
-    known = edges.select("src", "dst").distinct().checkpoint()
-    frontier = known
-    step = edges.select(F.col("src").alias("mid"), F.col("dst").alias("next"))
+    spark = edges.sparkSession
+    store = Materializer(spark, "reach")
+    first = store.write(edges.select("src", "dst").distinct())
+    frontiers = [first]
+    step = first.select(F.col("src").alias("mid"), F.col("dst").alias("next"))
     for _ in range(2, k + 1):
-        grown = (
-            frontier.join(step, frontier["dst"] == step["mid"])
-            .select("src", F.col("next").alias("dst"))
-            .distinct()
+        last = frontiers[-1]
+        grown = last.join(step, last["dst"] == step["mid"]).select(
+            "src", F.col("next").alias("dst"), F.lit(False).alias("seen")
         )
-        frontier = grown.join(known, ["src", "dst"], "left_anti").checkpoint()
-        known = known.unionByName(frontier).checkpoint()
-    return known
+        # New candidates and every earlier frontier meet in one grouped
+        # aggregate (hash-based, combined before the shuffle): a pair survives
+        # when no earlier round holds it; repeats collapse on the way.
+        tagged = grown
+        for earlier in frontiers:
+            tagged = tagged.unionByName(earlier.select("src", "dst", F.lit(True).alias("seen")))
+        fresh = tagged.groupBy("src", "dst").agg(F.max("seen").alias("seen")).where(~F.col("seen"))
+        frontiers.append(store.write(fresh.select("src", "dst")))
+    out = frontiers[0]
+    for f in frontiers[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1000) -> DataFrame:
@@ -147,23 +164,29 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
     its neighbours, then the label of that label. Labels are always ids of the
     same component, only decrease, and stop changing once every node holds its
     component's smallest id; the jump makes long chains collapse in a
-    logarithmic number of rounds instead of one hop per round.
+    logarithmic number of rounds instead of one hop per round. Each round's
+    labels are written to the checkpoint folder.
     """
-    _ensure_checkpoint_dir(edges)
+    spark = edges.sparkSession
+    store = Materializer(spark, "components")
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
+    both = store.write(both.where(F.col("src") != F.col("dst")).distinct())
+    labels = store.write(nodes.select("id", F.col("id").alias("label")))
     for _ in range(max_rounds):
         from_neighbours = both.join(labels.select(F.col("id").alias("dst"), F.col("label").alias("nl")), "dst") \
             .groupBy(F.col("src").alias("id")).agg(F.min("nl").alias("nl"))
         hooked = labels.join(from_neighbours, "id", "left").select(
             "id", F.least("label", F.coalesce("nl", "label")).alias("label"), F.col("label").alias("old")
         )
-        jumped = hooked.join(
+        hooked = store.write(hooked)
+        jumped = store.write(hooked.join(
             hooked.select(F.col("id").alias("label"), F.col("label").alias("ll")), "label", "left"
-        ).select("id", F.least("label", F.coalesce("ll", "label")).alias("label"), "old").checkpoint()
+        ).select("id", F.least("label", F.coalesce("ll", "label")).alias("label"), "old"))
         changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        store.release(labels)
+        store.release(hooked)
         labels = jumped.select("id", "label")
+        labels._grantline_path = jumped._grantline_path
         if changed == 0:
             break
     return labels.withColumnRenamed("label", "component")
