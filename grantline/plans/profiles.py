@@ -284,3 +284,30 @@ WITH per AS (
 SELECT mainclass_id, CAST(row_number() OVER (PARTITION BY mainclass_id ORDER BY total_patents DESC, inventor_id) AS INTEGER) AS position,
        inventor_id, name AS inventor, total_patents
 FROM per QUALIFY row_number() OVER (PARTITION BY mainclass_id ORDER BY total_patents DESC, inventor_id) <= 5""")
+
+
+def company_class_mix(spark: SparkSession, source) -> DataFrame:
+    """Distinct patents per company and main class, with the class's share of the
+    company's classified patents (2 places): each company's technology mix."""
+    t = catalog(spark, source)
+    owned = entity_patent_pairs(t.patent_links, "company_id").join(
+        t.companies.select("company_id"), "company_id", "left_semi"
+    )
+    classified = owned.join(_class_pairs(t), "patent_id")
+    per_class = classified.groupBy("company_id", "mainclass_id").agg(F.count(F.lit(1)).alias("patents"))
+    per_company = classified.groupBy("company_id").agg(F.count_distinct("patent_id").alias("classified_patents"))
+    return per_class.join(per_company, "company_id").select(
+        "company_id", "mainclass_id", "patents",
+        percent(F.col("patents"), F.col("classified_patents"), 2).alias("share_pct"),
+    )
+
+
+COMPANY_CLASS_MIX_SQL = over_raw(f"""
+WITH owned AS (SELECT DISTINCT l.company_id, l.patent_id FROM patent_links l
+               JOIN companies c ON l.company_id = c.company_id WHERE l.patent_id IS NOT NULL),
+cls AS (SELECT DISTINCT patent_id, mainclass_id FROM classifications
+        WHERE mainclass_id IS NOT NULL AND patent_id IS NOT NULL),
+j AS (SELECT o.company_id, o.patent_id, c.mainclass_id FROM owned o JOIN cls c ON o.patent_id = c.patent_id),
+tot AS (SELECT company_id, count(DISTINCT patent_id) AS n FROM j GROUP BY company_id)
+SELECT j.company_id, j.mainclass_id, count(*) AS patents, {sql_percent('count(*)', 'max(tot.n)', 2)} AS share_pct
+FROM j JOIN tot ON j.company_id = tot.company_id GROUP BY j.company_id, j.mainclass_id""")
