@@ -219,7 +219,7 @@ def clean_raw_strings(spark: SparkSession, source, table: str = "raw_patent", to
     return clean_strings(df, MISSING_TOKENS if tokens is None else tokens, trim=table != "raw_citation")
 
 
-# Reference SQL of the builders over the raw tables.
+# SQL restatements of the builders over the raw tables.
 
 BUILD_LOCATIONS_SQL = over_raw("SELECT location_id, city, state, country FROM locations")
 BUILD_FILING_DATES_SQL = over_raw("SELECT patent_id, filing_date FROM filing_dates")

@@ -70,7 +70,7 @@ def load_curated_tables(spark: SparkSession, source, out_dir: str | None = None,
     return _counts_frame(spark, counts, "table_name")
 
 
-# Reference SQL: rows per written table, and rows per clean export.
+# SQL restatements: rows per written table, and rows per clean export.
 LOAD_CURATED_TABLES_SQL = over_raw("""
 SELECT 'patents' AS table_name, count(*) AS row_count FROM patents
 UNION ALL SELECT 'inventors', count(*) FROM inventors

@@ -1,6 +1,6 @@
 """Helpers that write the cleaning rules as portable SQL text.
 
-The reference SQL kept beside each job (``*_SQL`` constants) restates what the
+The SQL restatement kept beside each job (``*_SQL`` constants) restates what the
 job returns over the raw tables, registered as views under their own names,
 for an independent SQL engine (DuckDB). Tests run both and compare.
 """

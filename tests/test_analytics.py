@@ -1,4 +1,4 @@
-"""The main analytic questions agree with their reference SQL over the raw tables."""
+"""The main analytic questions agree with their SQL restatement over the raw tables."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Citation analyses agree with reference SQL; the citation rank with a dense solve."""
+"""Citation analyses agree with their SQL restatement; the citation rank with a dense solve."""
 
 import numpy as np
 import pytest

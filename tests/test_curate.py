@@ -1,4 +1,4 @@
-"""Curated tables and raw-table checks agree with their reference SQL."""
+"""Curated tables and raw-table checks agree with their SQL restatement."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Networks and report datasets agree with reference SQL or a brute-force answer."""
+"""Networks and report datasets agree with their SQL restatement or a brute-force answer."""
 
 import glob
 import json
