@@ -9,6 +9,7 @@ scanned a second time for its count.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -34,11 +35,24 @@ def _write_counted(df: DataFrame, path: str, fmt: str, options: dict | None = No
     return int(obs.get["rows"])
 
 
+def _write_all(items: list[tuple[str, DataFrame, str, str, dict | None]], parallel: int) -> list[tuple[str, int]]:
+    """Write independent outputs as concurrent Spark jobs; returns (name, rows) in order.
+
+    Small and single-file outputs leave executors idle when written one after
+    another; submitting them together lets the scheduler fill the cluster.
+    """
+    if parallel <= 1:
+        return [(name, _write_counted(df, path, fmt, opts)) for name, df, path, fmt, opts in items]
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = [(name, pool.submit(_write_counted, df, path, fmt, opts)) for name, df, path, fmt, opts in items]
+        return [(name, f.result()) for name, f in futures]
+
+
 def _counts_frame(spark: SparkSession, counts: list[tuple[str, int]], name_col: str) -> DataFrame:
     return spark.createDataFrame(counts, _COUNTS).withColumnRenamed("name", name_col)
 
 
-def export_clean_csv(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
+def export_clean_csv(spark: SparkSession, source, out_dir: str | None = None, parallel: int = 3) -> DataFrame:
     """Export patents, inventors and companies as clean UTF-8 CSV folders.
 
     Returns ``file_name, row_count`` for ``clean_patents``, ``clean_inventors``
@@ -47,26 +61,27 @@ def export_clean_csv(spark: SparkSession, source, out_dir: str | None = None) ->
     """
     t = catalog(spark, source)
     root = out_dir or scratch_dir(spark, "exports")
-    counts = []
-    for name in EXPORTED_TABLES:
-        path = os.path.join(root, f"clean_{name}")
-        counts.append((f"clean_{name}", _write_counted(t.table(name), path, "csv", CSV_WRITE_OPTIONS)))
-    return _counts_frame(spark, counts, "file_name")
+    items = [(f"clean_{name}", t.table(name), os.path.join(root, f"clean_{name}"), "csv", CSV_WRITE_OPTIONS)
+             for name in EXPORTED_TABLES]
+    return _counts_frame(spark, _write_all(items, parallel), "file_name")
 
 
 def load_curated_tables(spark: SparkSession, source, out_dir: str | None = None,
-                        export: bool = True) -> DataFrame:
+                        export: bool = True, parallel: int = 6) -> DataFrame:
     """Build and write the six curated tables (and the clean CSV exports).
 
     Returns ``table_name, row_count`` for each table written. The tables land in
     ``out_dir`` (a fresh folder under the checkpoint folder by default); pass
-    that folder as the ``source`` of any job to query the written tables.
+    that folder as the ``source`` of any job to query the written tables. The
+    independent writes run as up to ``parallel`` concurrent jobs.
     """
     t = catalog(spark, source)
     root = out_dir or scratch_dir(spark, "warehouse")
-    counts = [(name, _write_counted(t.table(name), os.path.join(root, name), "parquet")) for name in CURATED_TABLES]
+    tables = [(name, t.table(name)) for name in CURATED_TABLES]
+    items = [(name, df, os.path.join(root, name), "parquet", None) for name, df in tables]
+    counts = _write_all(items, parallel)
     if export:
-        export_clean_csv(spark, root, os.path.join(root, "exports"))
+        export_clean_csv(spark, root, os.path.join(root, "exports"), parallel=min(parallel, 3))
     return _counts_frame(spark, counts, "table_name")
 
 
