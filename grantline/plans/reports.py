@@ -9,6 +9,7 @@ year range), so gathering each into one array is bounded.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -114,12 +115,18 @@ def report_tables(spark: SparkSession, source) -> dict[str, DataFrame]:
     }
 
 
-def patent_report(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
-    """Write the six report CSV files and the JSON document; return the document row."""
+def patent_report(spark: SparkSession, source, out_dir: str | None = None, parallel: int = 6) -> DataFrame:
+    """Write the six report CSV files and the JSON document; return the document row.
+
+    The CSV files are independent small jobs and run concurrently.
+    """
     root = out_dir or scratch_dir(spark, "report")
-    for name, df in report_tables(spark, source).items():
-        export_csv(df, root, name, single_file=True)
-    doc = report_document(spark, source)
+    t = catalog(spark, source)
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(export_csv, df, root, name, True) for name, df in report_tables(spark, t).items()]
+        for f in futures:
+            f.result()
+    doc = report_document(spark, t)
     write_json(doc, root, "patent_report")
     return spark.read.schema(doc.schema).json(os.path.join(root, "patent_report"))
 
