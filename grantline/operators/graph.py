@@ -1,8 +1,9 @@
 """Graph algorithms over edge DataFrames, as iterated joins and aggregates.
 
-Each iteration is one distributed join plus one grouped aggregate. Lineage is
-cut with reliable ``checkpoint()`` (written to the session's checkpoint folder),
-so a lost executor recomputes at most a few iterations.
+Each iteration is one distributed join plus one grouped aggregate. Each
+iteration's result is written as Parquet under the session's checkpoint folder
+(``sources.sinks.Materializer``), which cuts the lineage, so a lost executor
+recomputes at most one iteration.
 """
 
 from __future__ import annotations
@@ -10,52 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _ensure_checkpoint_dir(df: DataFrame) -> None:
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        path = sc.getConf().get("spark.checkpoint.dir", None)
-        if not path:
-            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-        sc.setCheckpointDir(path)
-
-
-class Materializer:
-    """Cuts lineage by writing DataFrames as Parquet under the shared checkpoint folder.
-
-    Parquet is columnar and compressed, so it writes and reads far faster than
-    the row-serialized files of ``checkpoint()``. Each written step lives in its
-    own folder created by this run; ``release`` deletes a step once a later one
-    replaces it, and ``close`` deletes the run's folder.
-    """
-
-    def __init__(self, spark, label: str):
-        from grantline.sources.sinks import scratch_dir
-
-        self.spark = spark
-        self.root = scratch_dir(spark, label)
-        self.count = 0
-
-    def write(self, df: DataFrame) -> DataFrame:
-        self.count += 1
-        path = f"{self.root}/step-{self.count:05d}"
-        df.write.parquet(path)
-        out = self.spark.read.parquet(path)
-        out._grantline_path = path
-        return out
-
-    def _delete(self, path: str) -> None:
-        jvm = self.spark.sparkContext._jvm
-        hp = jvm.org.apache.hadoop.fs.Path(path)
-        hp.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hp, True)
-
-    def release(self, df: DataFrame) -> None:
-        path = getattr(df, "_grantline_path", None)
-        if path:
-            self._delete(path)
-
-    def close(self) -> None:
-        self._delete(self.root)
+from grantline.sources.sinks import Materializer
 
 
 def page_rank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-10,
@@ -172,6 +128,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = store.write(both.where(F.col("src") != F.col("dst")).distinct())
     labels = store.write(nodes.select("id", F.col("id").alias("label")))
+    previous = labels
     for _ in range(max_rounds):
         from_neighbours = both.join(labels.select(F.col("id").alias("dst"), F.col("label").alias("nl")), "dst") \
             .groupBy(F.col("src").alias("id")).agg(F.min("nl").alias("nl"))
@@ -183,10 +140,10 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
             hooked.select(F.col("id").alias("label"), F.col("label").alias("ll")), "label", "left"
         ).select("id", F.least("label", F.coalesce("ll", "label")).alias("label"), "old"))
         changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
-        store.release(labels)
+        store.release(previous)
         store.release(hooked)
+        previous = jumped
         labels = jumped.select("id", "label")
-        labels._grantline_path = jumped._grantline_path
         if changed == 0:
             break
     return labels.withColumnRenamed("label", "component")

@@ -201,7 +201,7 @@ def duplicate_key_report(spark: SparkSession, source) -> DataFrame:
     t = _raw(spark, source)
     frames = []
     for table, keys in RAW_KEYS.items():
-        raw = t.raw(table) if table != "raw_application" else _application_keys(t)
+        raw = t.raw(table)
         present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
         per_key = raw.where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
         frames.append(per_key.agg(
@@ -212,12 +212,6 @@ def duplicate_key_report(spark: SparkSession, source) -> DataFrame:
     return _union(frames)
 
 
-def _application_keys(t: RawTables) -> DataFrame:
-    from grantline.sources.raw import raw_table
-
-    return raw_table(t.spark, t.raw_dir, "raw_application", ["application_id"], tokens=t.tokens)
-
-
 DUPLICATE_KEY_REPORT_SQL = over_raw("""
 SELECT 'raw_location' AS source_table, CAST(count(*) FILTER (WHERE n >= 2) AS BIGINT) AS keys_repeated,
        CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS extra_rows

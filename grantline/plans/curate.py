@@ -245,9 +245,12 @@ def append_new_patents(spark: SparkSession, table_dir: str, batch: DataFrame) ->
     as one job, so a stopped run leaves the table as it was and a rerun
     completes it.
     """
+    from grantline.sources.sinks import Materializer
+
     existing = spark.read.parquet(table_dir).select("patent_id")
     new_rows = batch.join(existing, "patent_id", "left_anti").select(*batch.columns)
     # Stage the new rows first: the append must not read the table it grows.
-    staged = new_rows.checkpoint()
-    staged.write.mode("append").parquet(table_dir)
+    store = Materializer(spark, "append")
+    store.write(new_rows).write.mode("append").parquet(table_dir)
+    store.close()
     return spark.read.parquet(table_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 # Raw bulk tables: the columns each builder reads, by name.
 RAW_COLUMNS: dict[str, list[str]] = {
     "raw_location": ["line_no", "location_id", "disambig_city", "disambig_state", "disambig_country"],
-    "raw_application": ["patent_id", "filing_date"],
+    "raw_application": ["application_id", "patent_id", "filing_date"],
     "raw_patent": ["line_no", "patent_id", "patent_type", "patent_date", "patent_title"],
     "raw_inventor": [
         "line_no", "patent_id", "inventor_id",

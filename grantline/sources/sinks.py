@@ -90,3 +90,43 @@ def write_json(df: DataFrame, root: str, name: str) -> str:
     path = os.path.join(root, name)
     df.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
     return path
+
+
+class Materializer:
+    """Cuts lineage by writing DataFrames as Parquet under the shared checkpoint folder.
+
+    Parquet is columnar and compressed, so it writes and reads far faster than
+    the row-serialized files of ``checkpoint()``, and a written step survives
+    the loss of any executor. Each step lives in its own folder under one run
+    folder created here; ``release`` deletes a step once a later one replaces
+    it, and ``close`` deletes the run folder. Nothing else is ever deleted.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.root = scratch_dir(spark, label)
+        self.count = 0
+        self._paths: dict[int, str] = {}
+
+    def write(self, df: DataFrame) -> DataFrame:
+        self.count += 1
+        path = f"{self.root}/step-{self.count:05d}"
+        df.write.parquet(path)
+        out = self.spark.read.parquet(path)
+        self._paths[id(out)] = path
+        return out
+
+    def _delete(self, path: str) -> None:
+        sc = self.spark.sparkContext
+        hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
+        hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+    def release(self, df: DataFrame) -> None:
+        """Delete the files behind a DataFrame returned by ``write``."""
+        path = self._paths.pop(id(df), None)
+        if path:
+            self._delete(path)
+
+    def close(self) -> None:
+        self._paths.clear()
+        self._delete(self.root)
