@@ -8,7 +8,7 @@ recomputes at most one iteration.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantline.sources.sinks import Materializer
@@ -120,30 +120,55 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
     its neighbours, then the label of that label. Labels are always ids of the
     same component, only decrease, and stop changing once every node holds its
     component's smallest id; the jump makes long chains collapse in a
-    logarithmic number of rounds instead of one hop per round. Each round's
-    labels are written to the checkpoint folder.
+    logarithmic number of rounds instead of one hop per round.
+
+    The rounds run on dense long keys assigned in id order, so the smallest key
+    of a component is its smallest id. Each round's labels are written to the
+    checkpoint folder.
     """
     spark = edges.sparkSession
     store = Materializer(spark, "components")
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = store.write(both.where(F.col("src") != F.col("dst")).distinct())
-    labels = store.write(nodes.select("id", F.col("id").alias("label")))
-    previous = labels
+    index = ordered_ids(store, nodes)
+    keyed = edges.join(index.select(F.col("id").alias("src"), F.col("k").alias("a")), "src").join(
+        index.select(F.col("id").alias("dst"), F.col("k").alias("b")), "dst"
+    ).select("a", "b")
+    both = keyed.unionByName(keyed.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = store.write(both.where(F.col("a") != F.col("b")).distinct())
+    labels = store.write(index.select("k", F.col("k").alias("label")))
     for _ in range(max_rounds):
-        from_neighbours = both.join(labels.select(F.col("id").alias("dst"), F.col("label").alias("nl")), "dst") \
-            .groupBy(F.col("src").alias("id")).agg(F.min("nl").alias("nl"))
-        hooked = labels.join(from_neighbours, "id", "left").select(
-            "id", F.least("label", F.coalesce("nl", "label")).alias("label"), F.col("label").alias("old")
+        from_neighbours = both.join(labels.select(F.col("k").alias("b"), F.col("label").alias("nl")), "b") \
+            .groupBy(F.col("a").alias("k")).agg(F.min("nl").alias("nl"))
+        hooked = labels.join(from_neighbours, "k", "left").select(
+            "k", F.least("label", F.coalesce("nl", "label")).alias("label"), F.col("label").alias("old")
         )
-        hooked = store.write(hooked)
         jumped = store.write(hooked.join(
-            hooked.select(F.col("id").alias("label"), F.col("label").alias("ll")), "label", "left"
-        ).select("id", F.least("label", F.coalesce("ll", "label")).alias("label"), "old"))
+            hooked.select(F.col("k").alias("label"), F.col("label").alias("ll")), "label", "left"
+        ).select("k", F.least("label", F.coalesce("ll", "label")).alias("label"), "old"))
         changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
-        store.release(previous)
-        store.release(hooked)
-        previous = jumped
-        labels = jumped.select("id", "label")
+        store.release(labels)
+        labels = jumped
         if changed == 0:
             break
-    return labels.withColumnRenamed("label", "component")
+    names = index.select(F.col("k").alias("label"), F.col("id").alias("component"))
+    return labels.join(index, "k").join(names, "label").select("id", "component")
+
+
+def ordered_ids(store: Materializer, nodes: DataFrame) -> DataFrame:
+    """``id, k``: a dense long key for each distinct ``id``, increasing in id order.
+
+    A range partitioning puts smaller ids in lower partitions; each id's key is
+    its position within its partition plus the sizes of all lower partitions
+    (a small running sum over one row per partition). Written once.
+    """
+    ranged = nodes.select("id").distinct().repartitionByRange("id")
+    placed = store.write(ranged.select("id", F.spark_partition_id().alias("part")))
+    offsets = placed.groupBy("part").agg(F.count(F.lit(1)).alias("n")).select(
+        "part",
+        F.coalesce(
+            F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("base"),
+    )
+    within = placed.select(
+        "id", "part", (F.row_number().over(Window.partitionBy("part").orderBy("id")) - 1).alias("pos")
+    )
+    return store.write(within.join(offsets, "part").select("id", (F.col("base") + F.col("pos")).cast("long").alias("k")))
