@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantline.functions.text import MISSING_TOKENS
 from grantline.plans import curate
-from grantline.schemas import CURATED_TABLES
-from grantline.sources.raw import raw_table
+from grantline.schemas import CURATED_TABLES, RAW_COLUMNS
+from grantline.sources.raw import UNTRIMMED_TABLES, clean_strings, read_tsv
 
 
 class Tables:
@@ -45,17 +45,39 @@ class Tables:
 
 
 class RawTables(Tables):
-    """Curated tables planned from a folder of raw bulk tables."""
+    """Curated tables planned from a folder of raw bulk tables.
 
-    def __init__(self, spark: SparkSession, raw_dir: str, tokens=MISSING_TOKENS):
+    Each raw table is ``<name>.parquet`` or ``<name>.tsv`` in ``raw_dir`` (a file
+    or a folder of files); ``files`` maps a raw table name to another file name
+    in the folder, such as the bulk download's own names.
+    """
+
+    def __init__(self, spark: SparkSession, raw_dir: str, tokens=MISSING_TOKENS,
+                 files: dict[str, str] | None = None):
         self.spark = spark
         self.raw_dir = raw_dir
         self.tokens = tuple(tokens)
+        self.files = dict(files or {})
         self._raw: dict[str, DataFrame] = {}
 
+    def _read(self, name: str) -> DataFrame:
+        given = self.files.get(name)
+        candidates = [given] if given else [f"{name}.parquet", f"{name}.tsv"]
+        for file_name in candidates:
+            path = os.path.join(self.raw_dir, file_name)
+            if not path_exists(self.spark, path):
+                continue
+            if file_name.endswith(".parquet"):
+                columns = self.spark.read.parquet(path).select(*RAW_COLUMNS[name])
+                return clean_strings(columns, self.tokens, trim=name not in UNTRIMMED_TABLES)
+            if file_name.endswith((".tsv", ".tsv.gz", ".txt")):
+                return read_tsv(self.spark, path, RAW_COLUMNS[name], tokens=self.tokens,
+                                trim=name not in UNTRIMMED_TABLES)
+        raise FileNotFoundError(f"no raw input for {name} in {self.raw_dir}")
+
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
-            self._raw[name] = raw_table(self.spark, self.raw_dir, name, tokens=self.tokens)
+            self._raw[name] = self._read(name)
         return self._raw[name]
 
     @cached_property

@@ -61,6 +61,7 @@ def read_tsv(
     trim: bool = True,
     multiline: bool = True,
     long_columns: Sequence[str] = ("line_no",),
+    position: str = "line_no",
 ) -> DataFrame:
     """Read tab-separated bulk files with a header row, selecting ``columns`` by name.
 
@@ -68,8 +69,11 @@ def read_tsv(
     or newlines. A short line is padded with NULLs and a long one keeps its first
     fields, so no data line is lost. ``multiline=False`` lets Spark split large
     files across tasks when they are known to hold one record per line.
-    Listed ``long_columns`` that are present (the file position) become BIGINT.
-    A missing column raises an error.
+    Listed ``long_columns`` that are present become BIGINT. When ``position`` is
+    requested but the files lack it (the bulk files carry no line numbers), it
+    is taken from the scan as (file, block start, row order within the block),
+    which orders rows as they stand in the files however the files are split.
+    Any other missing column raises an error.
     """
     df = (
         spark.read.option("sep", "\t")
@@ -82,11 +86,24 @@ def read_tsv(
         .option("inferSchema", False)
         .csv(list(path) if not isinstance(path, str) else path)
     )
-    missing = [c for c in columns if c not in df.columns]
+    synthesize = position in columns and position not in df.columns
+    missing = [c for c in columns if c not in df.columns and not (synthesize and c == position)]
     if missing:
         raise ValueError(f"columns not in the file header: {missing}")
-    df = df.select(*columns)
+    read_cols = [c for c in columns if not (synthesize and c == position)]
+    if synthesize:
+        df = df.select(
+            *read_cols,
+            F.struct(
+                F.col("_metadata.file_path").alias("file"),
+                F.col("_metadata.file_block_start").alias("block"),
+                F.monotonically_increasing_id().alias("row"),
+            ).alias(position),
+        )
+    else:
+        df = df.select(*read_cols)
     out = clean_strings(df, tokens, trim)
     return out.select(
-        *[F.col(c).try_cast("long").alias(c) if c in long_columns else F.col(c) for c in columns]
+        *[F.col(c).try_cast("long").alias(c) if c in long_columns and not (synthesize and c == position)
+          else F.col(c) for c in columns]
     )

@@ -108,3 +108,38 @@ def test_query_tables_binds_parameters(spark, raw):
     df = query_tables(spark, raw, "SELECT year, count(*) AS n FROM patents WHERE year BETWEEN :lo AND :hi "
                                   "GROUP BY year ORDER BY year LIMIT :n", {"lo": 1990, "hi": 2024, "n": 5})
     assert rows(df) == [(2019, 2), (2021, 1)]
+
+
+def write_tsv_folder(spark, root, drop_line_no):
+    """The golden tables as tab-separated files, columns reversed."""
+    import csv
+    import os
+
+    from golden import TABLES
+
+    os.makedirs(root, exist_ok=True)
+    for name, (schema, data) in TABLES.items():
+        cols = [c.split()[0] for c in schema.split(",")]
+        keep = [i for i, c in enumerate(cols) if not (drop_line_no and c == "line_no")]
+        keep.reverse()
+        with open(os.path.join(root, f"{name}.tsv"), "w", encoding="utf-8", newline="") as f:
+            w = csv.writer(f, delimiter="\t", quotechar='"', lineterminator="\n")
+            w.writerow([cols[i] for i in keep])
+            for row in data:
+                w.writerow(["" if row[i] is None else row[i] for i in keep])
+    return root
+
+
+@pytest.mark.parametrize("drop_line_no", [False, True])
+def test_load_from_tsv_files(spark, tmp_path, drop_line_no):
+    from grantline.plans import load
+
+    raw = write_tsv_folder(spark, str(tmp_path / "tsv"), drop_line_no)
+    counts = {r["table_name"]: r["row_count"]
+              for r in load.load_curated_tables(spark, raw, str(tmp_path / "wh")).collect()}
+    assert counts == {"patents": 5, "inventors": 4, "companies": 3, "patent_links": 11,
+                      "classifications": 5, "citations": 2}
+    assert rows(analytics.top_inventors(spark, str(tmp_path / "wh"))) == [
+        ("Ann Lee", "US", 3), ("Ken Ito", "JP", 2), ("Roe", None, 1), ("Ann Lee", "DE", 1)]
+    titles = dict(rows(catalog(spark, raw).patents.select("patent_id", "title")))
+    assert titles["P1"] == "Widget" and titles["P3"] == 'Say "hi"'
