@@ -19,18 +19,22 @@ def page_rank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: fl
     """Stationary random-surfer scores: ``id, score`` for every node.
 
     ``edges`` has distinct ``src, dst`` (no self-loops needed); ``nodes`` has every
-    distinct ``id``. A node without out-edges spreads its score evenly over all
-    nodes. Iterates until the L1 change falls below ``tol`` (the remaining L1
-    error is then below ``tol * damping / (1 - damping)``).
-
-    Ids are first replaced by dense longs (assigned once and written, so they
-    never change on recomputation); the rounds then join and aggregate on long
-    keys. One round is one join (edge weights with the current scores on the
-    source), one grouped sum over the messages and the current state together,
-    and one small action returning the change and the next dangling mass. Each
-    round's state is written to the checkpoint folder: a round reads the
-    previous state twice, so without the cut its plan would double every round,
-    and a lost executor recomputes at most one round.
+    distinct ``id``. A node without out-edges (a dangling node) spreads its score
+    evenly over all nodes.
+
+    The rounds carry only the nodes with out-edges. A dangling node's score is
+    ``base + damping * (its incoming share)``, so it never feeds another node
+    except through the total dangling mass; that total follows from the other
+    nodes' scores and, for each of them, the share of its out-edges that point
+    to dangling nodes. After the last round, one pass gives the dangling nodes
+    their scores. This is exact, and each round moves only the edges between
+    nodes that cite (most cited nodes cite nothing).
+
+    Ids are first replaced by dense long keys. One round is one join (edge
+    weights with the current scores) and one grouped sum, written once under the
+    checkpoint folder; the change and the next dangling mass are observed during
+    that write, so a round is a single Spark job. Rounds stop when the L1 change
+    of the carried scores plus that of the dangling mass falls below ``tol``.
     """
     spark = edges.sparkSession
     store = Materializer(spark, "page-rank")
@@ -40,37 +44,50 @@ def page_rank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: fl
     ).select("s", "t")
     out_deg = keyed.groupBy("s").agg(F.count(F.lit(1)).alias("deg"))
     weighted = store.write(keyed.join(out_deg, "s").select("s", "t", (F.lit(1.0) / F.col("deg")).alias("w")))
-    has_out = out_deg.select(F.col("s").alias("k"), F.lit(True).alias("has_out"))
-    state = store.write(index.select("k").join(has_out, "k", "left").select(
-        "k", F.col("has_out").isNull().alias("dangling"), F.lit(1.0).alias("score")
-    ))
-    n, dangling_count = state.agg(F.count(F.lit(1)), F.count_if(F.col("dangling"))).first()
+    citing = out_deg.select(F.col("s").alias("t"), F.lit(True).alias("t_cites"))
+    flagged = weighted.join(citing, "t", "left")
+    inner = store.write(flagged.where(F.col("t_cites").isNotNull()).select("s", "t", "w"))
+    to_dangling = flagged.where(F.col("t_cites").isNull()).groupBy("s").agg(F.sum("w").alias("f"))
+    n, n_core = index.agg(F.count(F.lit(1))).first()[0], out_deg.count()
+    n_dangling = n - n_core
     if n == 0:
         return index.select("id", F.lit(0.0).alias("score"))
-    state = store.write(state.select("k", "dangling", (F.col("score") / F.lit(n)).alias("score")))
-    dangling_mass = dangling_count / n
+    state = store.write(out_deg.select(F.col("s").alias("k")).join(
+        to_dangling.withColumnRenamed("s", "k"), "k", "left"
+    ).select("k", F.coalesce("f", F.lit(0.0)).alias("f"), F.lit(1.0 / n).alias("score")))
+    dangling_mass = n_dangling / n
+    base = (1.0 - damping) / n + damping * dangling_mass / n
     for _ in range(max_iter):
         base = (1.0 - damping) / n + damping * dangling_mass / n
-        messages = weighted.join(state.select(F.col("k").alias("s"), "score"), "s").select(
+        messages = inner.join(state.select(F.col("k").alias("s"), "score"), "s").select(
             F.col("t").alias("k"), (F.col("score") * F.col("w")).alias("m"),
-            F.lit(None).cast("double").alias("old"), F.lit(None).cast("boolean").alias("dangling"),
+            F.lit(None).cast("double").alias("old"), F.lit(None).cast("double").alias("f"),
         )
-        current = state.select("k", F.lit(0.0).alias("m"), F.col("score").alias("old"), "dangling")
+        current = state.select("k", F.lit(0.0).alias("m"), F.col("score").alias("old"), "f")
         summed = messages.unionByName(current).groupBy("k").agg(
-            F.sum("m").alias("incoming"), F.max("old").alias("old"), F.max("dangling").alias("dangling")
+            F.sum("m").alias("incoming"), F.max("old").alias("old"), F.max("f").alias("f")
         )
-        new = store.write(summed.select(
-            "k", "dangling", "old", (F.lit(base) + F.lit(damping) * F.col("incoming")).alias("score")
-        ))
-        delta, dangling_mass = new.agg(
-            F.sum(F.abs(F.col("score") - F.col("old"))),
-            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("score"))), F.lit(0.0)),
-        ).first()
+        new, seen = store.write_observed(
+            summed.select("k", "f", "old", (F.lit(base) + F.lit(damping) * F.col("incoming")).alias("score")),
+            F.coalesce(F.sum(F.abs(F.col("score") - F.col("old"))), F.lit(0.0)).alias("delta"),
+            F.coalesce(F.sum(F.col("old") * F.col("f")), F.lit(0.0)).alias("to_dangling"),
+        )
+        next_mass = n_dangling * base + damping * seen["to_dangling"]
+        change = seen["delta"] + abs(next_mass - dangling_mass)
+        dangling_mass = next_mass
         store.release(state)
-        state = new
-        if delta < tol:
+        state = new.select("k", "f", "score")
+        if change < tol:
             break
-    return index.join(state, "k").select("id", "score")
+    base = (1.0 - damping) / n + damping * dangling_mass / n
+    into_dangling = flagged.where(F.col("t_cites").isNull()).join(
+        state.select(F.col("k").alias("s"), "score"), "s"
+    ).groupBy(F.col("t").alias("k")).agg(F.sum(F.col("score") * F.col("w")).alias("incoming"))
+    dangling = index.select("k").join(out_deg.select(F.col("s").alias("k")), "k", "left_anti").join(
+        into_dangling, "k", "left"
+    ).select("k", (F.lit(base) + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))).alias("score"))
+    scores = store.write(state.select("k", "score").unionByName(dangling))
+    return index.join(scores, "k").select("id", "score")
 
 
 def dense_ids(store: Materializer, ids: DataFrame) -> DataFrame:
@@ -141,10 +158,12 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
         hooked = labels.join(from_neighbours, "k", "left").select(
             "k", F.least("label", F.coalesce("nl", "label")).alias("label"), F.col("label").alias("old")
         )
-        jumped = store.write(hooked.join(
-            hooked.select(F.col("k").alias("label"), F.col("label").alias("ll")), "label", "left"
-        ).select("k", F.least("label", F.coalesce("ll", "label")).alias("label"), "old"))
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        jumped, seen = store.write_observed(
+            hooked.join(hooked.select(F.col("k").alias("label"), F.col("label").alias("ll")), "label", "left")
+            .select("k", F.least("label", F.coalesce("ll", "label")).alias("label"), "old"),
+            F.count_if(F.col("label") != F.col("old")).alias("changed"),
+        )
+        changed = seen["changed"]
         store.release(labels)
         labels = jumped
         if changed == 0:

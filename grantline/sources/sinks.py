@@ -116,6 +116,15 @@ class Materializer:
         self._paths[id(out)] = path
         return out
 
+    def write_observed(self, df: DataFrame, *metrics) -> tuple[DataFrame, dict]:
+        """``write`` that also returns aggregate ``metrics`` computed while writing
+        (``DataFrame.observe``), so no second pass over the data is needed."""
+        from pyspark.sql import Observation
+
+        obs = Observation()
+        out = self.write(df.observe(obs, *metrics))
+        return out, obs.get
+
     def _delete(self, path: str) -> None:
         sc = self.spark.sparkContext
         hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
