@@ -26,6 +26,10 @@ def top_n(df: DataFrame, n: int | None, *order: Column) -> DataFrame:
     return out.limit(n) if n is not None else out
 
 
+# Above this many rows a head is ranked with histograms instead of one window.
+HEAD_WINDOW_LIMIT = 100_000
+
+
 def rank_top_n(
     df: DataFrame,
     n: int,
@@ -38,7 +42,14 @@ def rank_top_n(
 
     ``rank_name`` is the global competition rank (ties share, gaps follow);
     ``groups`` maps further rank columns to the columns that partition them.
+    A small head is ranked in one window after the limit; a head larger than
+    ``HEAD_WINDOW_LIMIT`` rows is ranked with distributed histograms first.
     """
+    if n > HEAD_WINDOW_LIMIT:
+        ranked = rank_by_histogram(df, value, rank_name)
+        for name, parts in (groups or {}).items():
+            ranked = rank_by_histogram(ranked, value, name, parts)
+        return ranked.orderBy(F.col(value).desc(), F.col(tie_break).asc()).limit(n)
     head = df.orderBy(F.col(value).desc(), F.col(tie_break).asc()).limit(n)
     out = head.withColumn(rank_name, F.rank().over(Window.orderBy(F.col(value).desc())))
     for name, parts in (groups or {}).items():

@@ -97,3 +97,19 @@ def test_ranks_are_exact_on_the_head(spark, inv, asg, n):
         larger = sum(1 for c, _ in everything if c > r["total_patents"])
         assert r["global_rank"] == larger + 1
         assert r["rank_in_country"] <= r["global_rank"]
+
+
+def test_large_heads_rank_the_same(spark, monkeypatch):
+    from grantline.operators import ranking
+
+    rows = [(f"id{i:03d}", i % 7, "A" if i % 3 else "B") for i in range(60)]
+    df = spark.createDataFrame(rows, "id string, v long, country string")
+
+    def run():
+        out = ranking.rank_top_n(df, 25, "v", "id", "global_rank", {"rank_in_country": ["country"]})
+        return [tuple(r) for r in out.orderBy("global_rank", "id").select(
+            "id", "v", "global_rank", "rank_in_country").collect()]
+
+    small = run()
+    monkeypatch.setattr(ranking, "HEAD_WINDOW_LIMIT", 10)
+    assert run() == small
