@@ -145,8 +145,10 @@ def country_share(spark: SparkSession, source, n: int | None = 20, digits: int =
         F.count_distinct("patent_id").alias("total_patents"),
         F.count_distinct("inventor_id").alias("total_inventors"),
     )
-    total = linked_patent_total(t.patent_links).scalar()
-    out = per_country.withColumn("share_pct", percent(F.col("total_patents"), total, digits))
+    # Bind the scalar total to a column once; inlined into the percentage it
+    # would be planned (and run) once per reference.
+    out = per_country.withColumn("_total", linked_patent_total(t.patent_links).scalar())
+    out = out.withColumn("share_pct", percent(F.col("total_patents"), F.col("_total"), digits))
     return top_n(out, n, F.col("total_patents").desc(), F.col("country").asc()).select(
         "country", "total_patents", "total_inventors", "share_pct"
     )
@@ -172,8 +174,10 @@ def company_country_share(spark: SparkSession, source, n: int | None = 20, digit
         F.count_distinct("patent_id").alias("total_patents"),
         F.count_distinct("company_id").alias("total_companies"),
     )
-    total = linked_patent_total(t.patent_links, F.col("company_id").isNotNull()).scalar()
-    out = per_country.withColumn("share_pct", percent(F.col("total_patents"), total, digits))
+    out = per_country.withColumn(
+        "_total", linked_patent_total(t.patent_links, F.col("company_id").isNotNull()).scalar()
+    )
+    out = out.withColumn("share_pct", percent(F.col("total_patents"), F.col("_total"), digits))
     return top_n(out, n, F.col("total_patents").desc(), F.col("country").asc()).select(
         "country", "total_patents", "total_companies", "share_pct"
     )
@@ -261,8 +265,8 @@ def inventor_ranking(spark: SparkSession, source, n: int = 30, with_percentage:
                         {"rank_in_country": ["country"]})
     cols = [F.col("name").alias("inventor"), "country", "total_patents", "global_rank", "rank_in_country"]
     if with_percentage:
-        total = population.agg(F.sum("total_patents")).scalar()
-        cols.append(percent(F.col("total_patents"), total, 4).alias("pct_of_all_patents"))
+        ranked = ranked.withColumn("_total", population.agg(F.sum("total_patents")).scalar())
+        cols.append(percent(F.col("total_patents"), F.col("_total"), 4).alias("pct_of_all_patents"))
     return ranked.orderBy("global_rank", "inventor_id").select(*cols)
 
 
@@ -285,10 +289,10 @@ def company_ranking(spark: SparkSession, source, n: int = 30) -> DataFrame:
     population = _company_totals_with_country(t)
     ranked = rank_top_n(population, n, "total_patents", "company_id", "global_rank",
                         {"rank_in_country": ["country"]})
-    total = population.agg(F.sum("total_patents")).scalar()
+    ranked = ranked.withColumn("_total", population.agg(F.sum("total_patents")).scalar())
     return ranked.orderBy("global_rank", "company_id").select(
         "company_id", F.col("name").alias("company"), "country", "total_patents", "global_rank",
-        "rank_in_country", percent(F.col("total_patents"), total, 4).alias("pct_of_all_patents"),
+        "rank_in_country", percent(F.col("total_patents"), F.col("_total"), 4).alias("pct_of_all_patents"),
     )
 
 
