@@ -41,7 +41,8 @@ def integrity_audit(spark: SparkSession, source) -> DataFrame:
         frames.append(df.agg(*_rule(table, col, "not_null", F.count_if(F.col(col).isNull()))))
     for table, col, parent, parent_col in FOREIGN_KEYS:
         child = t.table(table).select(col).where(F.col(col).isNotNull())
-        keys = t.table(parent).select(F.col(parent_col).alias(col)).distinct()
+        # An anti-join only tests existence, so repeated parent keys need no dedup.
+        keys = t.table(parent).select(F.col(parent_col).alias(col))
         orphans = child.join(keys, col, "left_anti")
         frames.append(orphans.agg(*_rule(table, col, "foreign_key", F.count(F.lit(1)))))
     return _union(frames)
