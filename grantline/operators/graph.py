@@ -129,19 +129,12 @@ def bounded_reach(edges: DataFrame, k: int) -> DataFrame:
     return out
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """``id, component``: the smallest node id of each node's connected component.
 
-    ``edges`` (``src, dst``) are read as undirected. Min-label propagation with
-    pointer jumping: each round a node takes the smallest label among itself and
-    its neighbours, then the label of that label. Labels are always ids of the
-    same component, only decrease, and stop changing once every node holds its
-    component's smallest id; the jump makes long chains collapse in a
-    logarithmic number of rounds instead of one hop per round.
-
-    The rounds run on dense long keys assigned in id order, so the smallest key
-    of a component is its smallest id. Each round's labels are written to the
-    checkpoint folder.
+    ``edges`` (``src, dst``) are read as undirected. The rounds of
+    ``smallest_labels`` run on dense long keys assigned in id order, so the
+    smallest key of a component is its smallest id.
     """
     spark = edges.sparkSession
     store = Materializer(spark, "components")
@@ -149,27 +142,40 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
     keyed = edges.join(index.select(F.col("id").alias("src"), F.col("k").alias("a")), "src").join(
         index.select(F.col("id").alias("dst"), F.col("k").alias("b")), "dst"
     ).select("a", "b")
-    both = keyed.unionByName(keyed.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    labels = smallest_labels(keyed, index.select("k"), store)
+    names = index.select(F.col("k").alias("label"), F.col("id").alias("component"))
+    return labels.join(index, "k").join(names, "label").select("id", "component")
+
+
+def smallest_labels(pairs: DataFrame, nodes: DataFrame, store: Materializer) -> DataFrame:
+    """``k, label``: the smallest key that each key of ``nodes`` (``k``) is connected to by ``pairs`` (``a, b``).
+
+    Min-label propagation with pointer jumping: each round a node takes the
+    smallest of its own label, its neighbours' labels and its label's label. Labels
+    are always keys of the same component and only decrease, so the rounds end;
+    the jump makes long chains collapse in a logarithmic number of rounds
+    instead of one hop per round. Only labels in use are looked up, and they
+    become fewer each round. Each round's labels are written by ``store``.
+    """
+    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = store.write(both.where(F.col("a") != F.col("b")).distinct())
-    labels = store.write(index.select("k", F.col("k").alias("label")))
-    for _ in range(max_rounds):
+    labels = store.write(nodes.select("k", F.col("k").alias("label")))
+    changed = 1
+    while changed:
         from_neighbours = both.join(labels.select(F.col("k").alias("b"), F.col("label").alias("nl")), "b") \
             .groupBy(F.col("a").alias("k")).agg(F.min("nl").alias("nl"))
-        hooked = labels.join(from_neighbours, "k", "left").select(
-            "k", F.least("label", F.coalesce("nl", "label")).alias("label"), F.col("label").alias("old")
-        )
-        jumped, seen = store.write_observed(
-            hooked.join(hooked.select(F.col("k").alias("label"), F.col("label").alias("ll")), "label", "left")
-            .select("k", F.least("label", F.coalesce("ll", "label")).alias("label"), "old"),
+        of_labels = labels.select("label").distinct().join(
+            labels.select(F.col("k").alias("label"), F.col("label").alias("ll")), "label")
+        lowered, seen = store.write_observed(
+            labels.join(from_neighbours, "k", "left").join(of_labels, "label", "left").select(
+                "k", F.least("label", "nl", "ll").alias("label"), F.col("label").alias("old")),
             F.count_if(F.col("label") != F.col("old")).alias("changed"),
         )
         changed = seen["changed"]
         store.release(labels)
-        labels = jumped
-        if changed == 0:
-            break
-    names = index.select(F.col("k").alias("label"), F.col("id").alias("component"))
-    return labels.join(index, "k").join(names, "label").select("id", "component")
+        labels = lowered
+    store.release(both)
+    return labels.select("k", "label")
 
 
 def ordered_ids(store: Materializer, nodes: DataFrame) -> DataFrame:
