@@ -39,7 +39,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: f
     before = F.coalesce(F.sum("stop").over(first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     rest = F.sum("weight").over(first.rowsBetween(0, Window.unboundedFollowing))
     levels = stops.select("*", ((F.sum("source_size").over(everything) - before) / rest).alias("level"))
-    level = F.min(F.when(F.col("level") * F.col("weight") <= F.col("stop"), F.col("level"))).over(everything)
+    below = F.when(F.col("level") * F.col("weight") <= F.col("stop"), F.struct(F.col("stop") / F.col("weight"), (-F.col("level")).alias("level")))
+    level = -F.min(below).over(everything)["level"]
     return levels.select("source", "source_size", F.least("stop", F.coalesce(level * F.col("weight"), "stop")).alias("target"))
 
 

@@ -44,10 +44,12 @@ class _WordHashes(dict):
 
 
 def shingle_hashes(words: list[str], hashes: dict[str, int]) -> np.ndarray:
-    """A hash for each run of five words; shorter texts are one shingle."""
+    """A hash for each run of five words; a shorter text is one shingle, and one without words has none."""
+    if not words:
+        return np.empty(0, np.uint64)
     values = np.array(list(map(hashes.__getitem__, words)), dtype=np.uint64)
     width = min(SHINGLE, len(words))
-    out = np.zeros(max(len(words) - width + 1, 0), dtype=np.uint64)
+    out = np.zeros(len(words) - width + 1, dtype=np.uint64)
     for k in range(width):
         out = out * _MIX + values[k : k + len(out)]
     return scramble(out)
