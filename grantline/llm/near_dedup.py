@@ -118,16 +118,29 @@ def _sign(docs: DataFrame, most: int = 1_000_000) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, text_key binary, bands array<long>")
 
 
-def _shingle_sets(docs: DataFrame) -> DataFrame:
-    """``id, shingles``: the sorted distinct shingle hashes of each text, 32 bits each."""
+def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``id, shingles``: the sorted distinct shingle hashes, 32 bits each, of at least the texts of ``wanted`` (``k``).
+
+    The ids wanted are marked in 2**24 bits, which every task can hold, so that
+    only few other texts are worked on and no text is shuffled.
+    """
+    place = lambda key: F.pmod(F.xxhash64(key), F.lit(2**24)) + 1
+    marks = wanted.groupBy(F.bitmap_bucket_number(place("k")).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place("k"))).alias("bits"))
+    marked = np.zeros((512, 2**15), dtype=bool)
+    for part, bits in marks.collect():
+        marked[part - 1] = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")
+    packed = np.packbits(marked)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _WordHashes()
+        hashes, marked = _WordHashes(), np.unpackbits(packed).astype(bool)
         for batch in batches:
-            sets = [np.unique((shingle_hashes(WORD.findall(t.as_py()), hashes) >> np.uint64(32)).astype(np.uint32)).tobytes() for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["id", "shingles"])
+            rows = pa.array(marked[batch.column(2).to_numpy() - 1])
+            words = (WORD.findall(t.as_py() or "") for t in batch.column(1).filter(rows))
+            sets = [np.unique((shingle_hashes(w, hashes) >> np.uint64(32)).astype(np.uint32)).tobytes() for w in words]
+            yield pa.RecordBatch.from_arrays([batch.column(0).filter(rows), pa.array(sets, pa.binary())], names=["id", "shingles"])
 
-    return docs.mapInArrow(run, "id long, shingles binary")
+    sets = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text", place("doc_id").alias("place")).mapInArrow(run, "id long, shingles binary")
+    return sets.dropDuplicates(["id"])
 
 
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -151,6 +164,45 @@ def _verified(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     return joined.select("a", "b", "set_a", "set_b").mapInArrow(run, "a long, b long")
 
 
+def shared_values(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
+    """How many values each two of ``sets`` share, as sums of matrix products over ``columns`` values each."""
+    values, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    column = np.unique(values, return_inverse=True)[1]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    total = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, column[-1] + 1, columns):
+        low, high = np.searchsorted(column, [start, start + columns])
+        part = np.zeros((len(sets), columns), np.float32)
+        part[owner[low:high], column[low:high] - start] = 1
+        total += part @ part.T
+    return total
+
+
+def _links_in_tiles(members: DataFrame, sets: DataFrame, least: float, part_rows: int) -> DataFrame:
+    """``a, b``: a link for each two classes of a bucket that have one.
+
+    ``members`` has ``bucket, id, label, n``, ``n`` being the bucket's size. A bucket is cut
+    into parts of about ``part_rows`` texts, and each two parts are one task's
+    work, so that pairs of texts are never rows of their own.
+    """
+
+    def link(table: pa.Table) -> pa.Table:
+        ids, labels = table["id"].to_numpy(), table["label"].to_numpy()
+        of = [np.frombuffer(x.as_py(), np.uint32) for x in table["shingles"]]
+        sizes, shared = np.array([len(x) for x in of]), shared_values(of)
+        near = (shared >= least * (sizes[:, None] + sizes - shared)) & (labels[:, None] < labels)
+        x, y = np.nonzero(near)
+        first = np.unique(np.stack([labels[x], labels[y]]), axis=1, return_index=True)[1]
+        return pa.table({"a": ids[x[first]], "b": ids[y[first]]})
+
+    parts = F.ceil(F.col("n") / part_rows)
+    own = members.withColumn("part", F.pmod(F.xxhash64("id"), parts)).select(
+        "bucket", "id", "label", "part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("other"))
+    tiles = own.join(sets, "id").select("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "id", "label", "shingles")
+    return tiles.groupBy("bucket", "low", "high").applyInArrow(link, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, store: Materializer, least: float = 0.8) -> DataFrame:
     """``doc_id, class_id`` for every row of ``docs``: texts linked by a similarity of ``least`` share a class.
 
@@ -159,33 +211,28 @@ def near_duplicates(docs: DataFrame, store: Materializer, least: float = 0.8) ->
     and rows without a ``doc_id`` are classes of their own.
 
     The members of a bucket are first compared with its smallest. Where that
-    leaves a bucket in several classes, every member outside the smallest's class
-    is compared with all members of other classes, so no link is missed although
-    large groups of copies are never paired among themselves.
+    leaves a bucket in several classes, all its members are compared in tiles, so
+    no link between classes is missed.
     """
     signed = store.write(_sign(docs.where(F.col("doc_id").isNotNull())))
     texts = store.write(signed.groupBy("text_key").agg(F.min("doc_id").alias("id"), F.min_by("bands", "doc_id").alias("bands")))
     entries = texts.select("id", F.explode("bands").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).where(F.col("first") < F.col("last"))
-    buckets = store.write(entries.join(shared.select("bucket", "first"), "bucket"))
+    shared = entries.groupBy("bucket").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    buckets = store.write(entries.join(shared, "bucket"))
     compared = store.write(buckets.where(F.col("id") != F.col("first")).select(F.col("first").alias("a"), F.col("id").alias("b")).distinct())
-    nodes = compared.select(F.explode(F.array("a", "b")).alias("k")).distinct()
-    sets = store.write(_shingle_sets(docs.join(nodes.withColumnRenamed("k", "doc_id"), "doc_id", "left_semi").select("doc_id", "text").dropDuplicates(["doc_id"])))
+    nodes = store.write(compared.select(F.explode(F.array("a", "b")).alias("k")).distinct())
+    sets = store.write(_shingle_sets(docs, nodes))
     links = store.write(_verified(compared, sets, least))
     labels = smallest_labels(links, nodes, store)
-    member = buckets.join(labels.withColumnRenamed("k", "id"), "id")
-    split = member.groupBy("bucket").agg(F.min("label").alias("lowest"), F.max("label").alias("highest"),
-                                         F.min_by("label", "id").alias("first_label")).where(F.col("lowest") < F.col("highest"))
-    open_members = store.write(member.join(split.select("bucket", "first_label"), "bucket").select("bucket", "id", "label", "first_label", "first"))
-    outside = open_members.where(F.col("label") != F.col("first_label")).select("bucket", F.col("id").alias("b"), F.col("label").alias("b_label"))
-    left = open_members.where(F.col("id") != F.col("first")).join(outside, "bucket").where(F.col("label") != F.col("b_label"))
-    rest = store.write(left.select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct())
-    more = store.write(_verified(rest, sets, least))
+    member = buckets.join(labels.withColumnRenamed("k", "id"), "id").select("bucket", "id", "label", "n")
+    split = member.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.max("n").alias("size")).where(
+        # A bucket of two was compared in full.
+        (F.col("low") < F.col("high")) & (F.col("size") > 2))
+    more = store.write(_links_in_tiles(member.join(split.select("bucket"), "bucket"), sets, least, part_rows=1024))
     if not more.isEmpty():
         labels = smallest_labels(links.unionByName(more), nodes, store)
     classes = texts.join(labels.withColumnRenamed("k", "id"), "id", "left").select("text_key", F.coalesce("label", "id").alias("class_id"))
-    of_texts = signed.join(classes, "text_key").select("doc_id", "class_id").distinct()
-    of_texts = of_texts.groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
+    of_texts = signed.select("doc_id", "text_key").join(classes, "text_key").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
     return docs.select("doc_id").join(of_texts, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
