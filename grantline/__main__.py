@@ -1,12 +1,13 @@
 """Command line: ``python -m grantline <command> ...``.
 
-    load   RAW_DIR OUT_DIR            build and write the six curated tables and the CSV exports
+    load   RAW_DIR OUT_DIR [--file TABLE=NAME ...] [--missing VALUE ...]
+                                      build and write the six curated tables and the CSV exports
     report SOURCE OUT_DIR             write the report CSV files and JSON document
     run    JOB SOURCE [--out PATH] [--param key=value ...]
                                       run one job; show it, or write it as Parquet to PATH
 
 SOURCE is a raw folder or a folder written by ``load``. Runs on the session
-that ``spark-submit`` provides, or on a local session when started directly.
+that ``spark-submit`` provides, or on one with Spark's defaults when started directly.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import json
 
 from pyspark.sql import SparkSession
 
+from grantline.functions.text import MISSING_TOKENS
 from grantline.plans import (
     analytics,
     approx,
@@ -28,7 +30,8 @@ from grantline.plans import (
     reports,
     trends,
 )
-from grantline.session import configure, local_session
+from grantline.plans.catalog import RawTables
+from grantline.session import configure
 
 MODULES = (analytics, approx, audits, citations, curate, load, networks, profiles, reports, trends)
 
@@ -53,8 +56,8 @@ def _value(text: str):
 
 
 def session() -> SparkSession:
-    active = SparkSession.getActiveSession()
-    return configure(active) if active is not None else local_session()
+    """The session of the platform that runs the command, such as ``spark-submit``."""
+    return configure(SparkSession.builder.getOrCreate())
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -63,6 +66,8 @@ def main(argv: list[str] | None = None) -> None:
     p_load = sub.add_parser("load")
     p_load.add_argument("raw_dir")
     p_load.add_argument("out_dir")
+    p_load.add_argument("--file", action="append", default=[], help="raw table=file name in raw_dir, such as raw_patent=g_patent.tsv")
+    p_load.add_argument("--missing", action="append", help="a value read as missing, instead of the usual ones; may repeat")
     p_report = sub.add_parser("report")
     p_report.add_argument("source")
     p_report.add_argument("out_dir")
@@ -75,7 +80,8 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = session()
     if args.command == "load":
-        load.load_curated_tables(spark, args.raw_dir, args.out_dir).show(truncate=False)
+        raw = RawTables(spark, args.raw_dir, MISSING_TOKENS if args.missing is None else args.missing, dict(f.split("=", 1) for f in args.file))
+        load.load_curated_tables(spark, raw, args.out_dir).show(truncate=False)
     elif args.command == "report":
         reports.patent_report(spark, args.source, args.out_dir).show(truncate=False)
     else:

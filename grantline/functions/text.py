@@ -26,6 +26,12 @@ UNICODE_WHITESPACE: str = "".join(
     chr(code) for code in range(sys.maxunicode + 1) if chr(code).isspace()
 )
 
+# Unicode case folding: characters that fold to one other character, and those
+# that fold to several, such as the sharp s.
+_FOLDED = {chr(code): chr(code).casefold() for code in range(sys.maxunicode + 1) if chr(code).casefold() != chr(code)}
+FOLDS_TO_ONE = {c: to for c, to in _FOLDED.items() if len(to) == 1}
+FOLDS_TO_SEVERAL = {c: to for c, to in _FOLDED.items() if len(to) > 1}
+
 
 def null_tokens(c: Column, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
     """NULL where the value equals one of ``tokens`` exactly, else the value."""
@@ -58,10 +64,18 @@ def assignee_name(organization: Column, first: Column, last: Column) -> Column:
     )
 
 
+def fold_case(c: Column) -> Column:
+    """The text with Unicode case folding applied, as by ``str.casefold``."""
+    one = F.translate(c, "".join(FOLDS_TO_ONE), "".join(FOLDS_TO_ONE.values()))
+    pairs = F.array(*[F.array(F.lit(a), F.lit(b)) for a, b in FOLDS_TO_SEVERAL.items()])
+    several = F.aggregate(pairs, one, lambda text, pair: F.replace(text, pair[0], pair[1]))
+    return F.when(one.rlike(f"[{''.join(FOLDS_TO_SEVERAL)}]"), several).otherwise(one)
+
+
 def normalize_name(c: Column) -> Column:
     """Case-folded name with each whitespace run collapsed to one space and trimmed.
 
     Used to find names that differ only in case and spacing; punctuation stays.
     """
     ws_class = "[" + "".join(f"\\x{{{ord(ch):04X}}}" for ch in UNICODE_WHITESPACE) + "]+"
-    return trim_unicode(F.regexp_replace(F.lower(F.upper(c)), ws_class, " "))
+    return trim_unicode(F.regexp_replace(fold_case(c), ws_class, " "))

@@ -8,14 +8,15 @@ recomputes at most one iteration.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantline.sources.sinks import Materializer
 
 
-def page_rank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-              max_iter: int = 500) -> DataFrame:
+def page_rank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """Stationary random-surfer scores: ``id, score`` for every node.
 
     ``edges`` has distinct ``src, dst`` (no self-loops needed); ``nodes`` has every
@@ -34,7 +35,9 @@ def page_rank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: fl
     weights with the current scores) and one grouped sum, written once under the
     checkpoint folder; the change and the next dangling mass are observed during
     that write, so a round is a single Spark job. Rounds stop when the L1 change
-    of the carried scores plus that of the dangling mass falls below ``tol``.
+    of the carried scores plus that of the dangling mass falls below ``tol``. A
+    ``tol`` finer than the arithmetic allows raises an error once the change has
+    not fallen for 100 rounds.
     """
     spark = edges.sparkSession
     store = Materializer(spark, "page-rank")
@@ -57,7 +60,8 @@ def page_rank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: fl
     ).select("k", F.coalesce("f", F.lit(0.0)).alias("f"), F.lit(1.0 / n).alias("score")))
     dangling_mass = n_dangling / n
     base = (1.0 - damping) / n + damping * dangling_mass / n
-    for _ in range(max_iter):
+    change, least, since = math.inf, math.inf, 0
+    while change > tol:
         base = (1.0 - damping) / n + damping * dangling_mass / n
         messages = inner.join(state.select(F.col("k").alias("s"), "score"), "s").select(
             F.col("t").alias("k"), (F.col("score") * F.col("w")).alias("m"),
@@ -77,8 +81,9 @@ def page_rank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: fl
         dangling_mass = next_mass
         store.release(state)
         state = new.select("k", "f", "score")
-        if change < tol:
-            break
+        least, since = (change, 0) if change < least else (least, since + 1)
+        if since == 100:
+            raise ArithmeticError(f"scores keep changing by {least}, more than {tol}")
     base = (1.0 - damping) / n + damping * dangling_mass / n
     into_dangling = flagged.where(F.col("t_cites").isNull()).join(
         state.select(F.col("k").alias("s"), "score"), "s"

@@ -26,10 +26,6 @@ def top_n(df: DataFrame, n: int | None, *order: Column) -> DataFrame:
     return out.limit(n) if n is not None else out
 
 
-# Above this many rows a head is ranked with histograms instead of one window.
-HEAD_WINDOW_LIMIT = 100_000
-
-
 def rank_top_n(
     df: DataFrame,
     n: int,
@@ -42,34 +38,28 @@ def rank_top_n(
 
     ``rank_name`` is the global competition rank (ties share, gaps follow);
     ``groups`` maps further rank columns to the columns that partition them.
-    A small head is ranked in one window after the limit; a head larger than
-    ``HEAD_WINDOW_LIMIT`` rows is ranked with distributed histograms first.
+    The head is ranked with histograms, so no task holds all of its rows.
     """
-    if n > HEAD_WINDOW_LIMIT:
-        ranked = rank_by_histogram(df, value, rank_name)
-        for name, parts in (groups or {}).items():
-            ranked = rank_by_histogram(ranked, value, name, parts)
-        return ranked.orderBy(F.col(value).desc(), F.col(tie_break).asc()).limit(n)
-    head = df.orderBy(F.col(value).desc(), F.col(tie_break).asc()).limit(n)
-    out = head.withColumn(rank_name, F.rank().over(Window.orderBy(F.col(value).desc())))
+    ranked = rank_by_histogram(df.orderBy(F.col(value).desc(), F.col(tie_break).asc()).limit(n), value, rank_name)
     for name, parts in (groups or {}).items():
-        w = Window.partitionBy(*parts).orderBy(F.col(value).desc())
-        out = out.withColumn(name, F.rank().over(w))
-    return out
+        ranked = rank_by_histogram(ranked, value, name, parts)
+    return ranked.orderBy(F.col(value).desc(), F.col(tie_break).asc())
 
 
 def rank_by_histogram(df: DataFrame, value: str, rank_name: str,
                       partition: Sequence[str] = ()) -> DataFrame:
-    """Competition rank of every row by ``value`` descending within ``partition``."""
-    parts = list(partition)
-    hist = df.groupBy(*parts, value).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*parts).orderBy(F.col(value).desc()).rowsBetween(
+    """Competition rank of every row by ``value`` descending within ``partition``; NULLs are a group of their own."""
+    keys = [*partition, value]
+    hist = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(*partition).orderBy(F.col(value).desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
     ranks = hist.select(
-        *parts, value, (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int").alias(rank_name)
+        *[F.col(k).alias(f"_{k}") for k in keys],
+        (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int").alias(rank_name),
     )
-    return df.join(ranks, on=[*parts, value], how="inner")
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return df.join(ranks, same).select(*df.columns, rank_name)
 
 
 def best_per_group(df: DataFrame, group: str | Sequence[str], order: Column,

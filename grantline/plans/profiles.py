@@ -14,7 +14,7 @@ from grantline.functions.text import UNICODE_WHITESPACE, normalize_name
 from grantline.plans.analytics import entity_patent_pairs, patents_per
 from grantline.plans.catalog import RawTables, catalog
 from grantline.plans.curate import assignee_pairs
-from grantline.plans.sqltext import over_raw, sql_percent, sql_trim
+from grantline.plans.sqltext import over_raw, sql_fold_case, sql_percent, sql_trim
 
 
 def _class_pairs(t) -> DataFrame:
@@ -185,7 +185,7 @@ _RE2_WS = "[" + "".join(f"\\x{{{ord(ch):04X}}}" for ch in UNICODE_WHITESPACE) +
 
 COMPANY_NAME_VARIANTS_SQL = over_raw(f"""
 SELECT normalized_name, count(DISTINCT company_id) AS company_ids, count(DISTINCT name) AS spellings FROM (
-  SELECT company_id, name, {sql_trim(f"regexp_replace(lower(upper(name)), '{_RE2_WS}', ' ', 'g')")} AS normalized_name
+  SELECT company_id, name, {sql_trim(f"regexp_replace({sql_fold_case('name')}, '{_RE2_WS}', ' ', 'g')")} AS normalized_name
   FROM companies) GROUP BY normalized_name HAVING count(DISTINCT company_id) >= 2""")
 
 

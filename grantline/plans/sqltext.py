@@ -8,7 +8,7 @@ for an independent SQL engine (DuckDB). Tests run both and compare.
 from __future__ import annotations
 
 from grantline.functions.dates import DATE_MAX, DATE_MIN
-from grantline.functions.text import MISSING_TOKENS, UNICODE_WHITESPACE
+from grantline.functions.text import FOLDS_TO_ONE, FOLDS_TO_SEVERAL, MISSING_TOKENS, UNICODE_WHITESPACE
 
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
 _WS = " || ".join(f"chr({ord(ch)})" for ch in UNICODE_WHITESPACE)
@@ -150,3 +150,11 @@ def over_raw(select_sql: str) -> str:
     sees every curated table by name.
     """
     return f"WITH {CLEAN_RAW_CTES}, result AS (\n{select_sql}\n) SELECT * FROM result"
+
+
+def sql_fold_case(expr: str) -> str:
+    """Unicode case folding of a text expression."""
+    folded = f"translate({expr}, '{''.join(FOLDS_TO_ONE)}', '{''.join(FOLDS_TO_ONE.values())}')"
+    for char, to in FOLDS_TO_SEVERAL.items():
+        folded = f"replace({folded}, '{char}', '{to}')"
+    return folded

@@ -7,15 +7,15 @@ or dropping rows.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from grantline.functions.text import MISSING_TOKENS, clean_string
-from grantline.schemas import RAW_COLUMNS
 
 # Tables whose values keep their whitespace; only the tokens become NULL.
 UNTRIMMED_TABLES = frozenset({"raw_citation"})
@@ -33,26 +33,6 @@ def clean_strings(df: DataFrame, tokens: Iterable[str] = MISSING_TOKENS, trim: b
     return df.select(*cols)
 
 
-def raw_table(
-    spark: SparkSession,
-    raw_dir: str,
-    name: str,
-    columns: Sequence[str] | None = None,
-    tokens: Iterable[str] = MISSING_TOKENS,
-    clean: bool = True,
-) -> DataFrame:
-    """Read raw table ``name`` from ``raw_dir`` (``<name>.parquet``), cleaned.
-
-    Only ``columns`` are read (by default those the builders use), so the scan
-    prunes everything else. Citations are never trimmed.
-    """
-    cols = list(columns) if columns is not None else RAW_COLUMNS[name]
-    df = spark.read.parquet(os.path.join(raw_dir, f"{name}.parquet")).select(*cols)
-    if not clean:
-        return df
-    return clean_strings(df, tokens, trim=name not in UNTRIMMED_TABLES)
-
-
 def read_tsv(
     spark: SparkSession,
     path: str | Sequence[str],
@@ -65,6 +45,7 @@ def read_tsv(
 ) -> DataFrame:
     """Read tab-separated bulk files with a header row, selecting ``columns`` by name.
 
+    Each file's own header counts, so files may order their columns differently.
     Fields may be quoted with double quotes (inner quotes doubled) and hold tabs
     or newlines. A short line is padded with NULLs and a long one keeps its first
     fields, so no data line is lost. ``multiline=False`` lets Spark split large
@@ -75,7 +56,7 @@ def read_tsv(
     which orders rows as they stand in the files however the files are split.
     Any other missing column raises an error.
     """
-    df = (
+    reader = (
         spark.read.option("sep", "\t")
         .option("header", True)
         .option("quote", '"')
@@ -84,26 +65,28 @@ def read_tsv(
         .option("mode", "PERMISSIVE")
         .option("encoding", "UTF-8")
         .option("inferSchema", False)
-        .csv(list(path) if not isinstance(path, str) else path)
     )
-    synthesize = position in columns and position not in df.columns
-    missing = [c for c in columns if c not in df.columns and not (synthesize and c == position)]
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file in map(unquote, spark.read.text(path if isinstance(path, str) else list(path)).inputFiles()):
+        by_header.setdefault(tuple(reader.csv(file).columns), []).append(file)
+    parts = [_select_tsv(reader.csv(files), columns, position) for files in by_header.values()]
+    if len({part.schema[position].dataType.typeName() for part in parts if position in columns}) > 1:
+        raise ValueError(f"only some of the files have the column {position}")
+    out = clean_strings(reduce(DataFrame.unionByName, parts), tokens, trim)
+    return out.select(*[
+        F.col(c).try_cast("long").alias(c) if c in long_columns and out.schema[c].dataType.typeName() == "string" else F.col(c)
+        for c in columns
+    ])
+
+
+def _select_tsv(df: DataFrame, columns: Sequence[str], position: str) -> DataFrame:
+    """``columns`` of files that share one header, ``position`` made up if they lack it."""
+    missing = [c for c in columns if c not in df.columns and c != position]
     if missing:
         raise ValueError(f"columns not in the file header: {missing}")
-    read_cols = [c for c in columns if not (synthesize and c == position)]
-    if synthesize:
-        df = df.select(
-            *read_cols,
-            F.struct(
-                F.col("_metadata.file_path").alias("file"),
-                F.col("_metadata.file_block_start").alias("block"),
-                F.monotonically_increasing_id().alias("row"),
-            ).alias(position),
-        )
-    else:
-        df = df.select(*read_cols)
-    out = clean_strings(df, tokens, trim)
-    return out.select(
-        *[F.col(c).try_cast("long").alias(c) if c in long_columns and not (synthesize and c == position)
-          else F.col(c) for c in columns]
-    )
+    place = F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+    ).alias(position)
+    return df.select(*[F.col(c) if c in df.columns else place for c in columns])

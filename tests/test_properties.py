@@ -99,17 +99,10 @@ def test_ranks_are_exact_on_the_head(spark, inv, asg, n):
         assert r["rank_in_country"] <= r["global_rank"]
 
 
-def test_large_heads_rank_the_same(spark, monkeypatch):
-    from grantline.operators import ranking
-
+def test_heads_rank_with_ties_and_groups(spark):
     rows = [(f"id{i:03d}", i % 7, "A" if i % 3 else "B") for i in range(60)]
     df = spark.createDataFrame(rows, "id string, v long, country string")
-
-    def run():
-        out = ranking.rank_top_n(df, 25, "v", "id", "global_rank", {"rank_in_country": ["country"]})
-        return [tuple(r) for r in out.orderBy("global_rank", "id").select(
-            "id", "v", "global_rank", "rank_in_country").collect()]
-
-    small = run()
-    monkeypatch.setattr(ranking, "HEAD_WINDOW_LIMIT", 10)
-    assert run() == small
+    out = rank_top_n(df, 25, "v", "id", "global_rank", {"rank_in_country": ["country"]})
+    head = sorted(rows, key=lambda r: (-r[1], r[0]))[:25]
+    expected = [(i, v, 1 + sum(w > v for _, w, _ in rows), 1 + sum(w > v and d == c for _, w, d in rows)) for i, v, c in head]
+    assert [tuple(r) for r in out.select("id", "v", "global_rank", "rank_in_country").collect()] == expected
