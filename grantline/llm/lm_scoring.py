@@ -149,7 +149,7 @@ def _score(docs: DataFrame, lexicon: Lexicon, network: np.ndarray) -> DataFrame:
         run, "doc_id long, held_out boolean, n_tokens long, known long, base double, network double, rare array<struct<word:binary,times:int>>")
 
 
-def score_texts(docs: DataFrame, store: Materializer, frequent: int = 200_000) -> DataFrame:
+def score_texts(docs: DataFrame, store: Materializer, frequent: int = 500_000) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` for every row of ``docs``.
 
     Rows that are not ``held_out`` train both models. ``base_score`` is the log10
