@@ -52,12 +52,12 @@ class Lexicon:
     """The counts of frequent words, and the network's entry for each."""
 
     def __init__(self, counts: dict[bytes, int], total: int, distinct: int):
-        """``counts`` are those of the frequent words, ``total`` and ``distinct`` those of all."""
+        """``counts`` are those of the frequent words and of ends, ``total`` and ``distinct`` those of all."""
         self.total, self.distinct = total, distinct
         ranked = sorted((w for w in counts if w != _END_WORD), key=lambda w: (-counts[w], w))
         self.place = {w: k for k, w in enumerate([_END_WORD, *ranked])}
         n = np.array([counts.get(w, 0) for w in self.place], dtype=float)
-        self.log_count = np.log10(n + 0.1)
+        self.seen, self.log_count = n > 0, np.log10(n + 0.1)
         own = min(len(n), WORDS - 1)
         self.entry = np.where(np.arange(len(n)) < own, np.arange(len(n)) + END, OTHER)
         # What the words outside the network's vocabulary weigh together, one unseen word included.
@@ -134,7 +134,7 @@ def _score(docs: DataFrame, lexicon: Lexicon, network: np.ndarray) -> DataFrame:
                     known = at[at >= 0]
                     counts = lexicon.log_count[known]
                     outside = entries[at >= 0] == OTHER
-                    rows.append((len(own), len(known), counts.sum(), counts[outside].sum() - lexicon.log_other * (entries == OTHER).sum()))
+                    rows.append((len(own), lexicon.seen[known].sum(), counts.sum(), counts[outside].sum() - lexicon.log_other * (entries == OTHER).sum()))
                 rare = [Counter([own[k] for k in np.flatnonzero(at < 0)]) for own, (at, _) in zip(words, found, strict=True)]
                 n, known, base, inside = (np.array(x) for x in zip(*rows, strict=True))
                 offsets = pa.array(np.append(0, np.cumsum([len(r) for r in rare])), pa.int32())
@@ -162,7 +162,7 @@ def score_texts(docs: DataFrame, store: Materializer, frequent: int = 500_000) -
     training = docs.where(~F.col("held_out"))
     counts = store.write(count_words(training))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    often = counts.where(F.col("n") * frequent >= total).toPandas()
+    often = counts.where((F.col("n") * frequent >= total) | (F.col("word") == F.lit(_END_WORD))).toPandas()
     lexicon = Lexicon({bytes(w): int(n) for w, n in zip(often["word"], often["n"], strict=True)}, total, distinct)
     network = train_network(training, lexicon).flat()
     scored = store.write(_score(docs, lexicon, network).withColumn("row", F.monotonically_increasing_id()))

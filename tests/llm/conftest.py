@@ -20,7 +20,7 @@ def store(spark):
 
 @pytest.fixture
 def documents(spark):
-    """Builds documents from texts or ``(text, lang, source)``, with an extra column whose name clashes."""
+    """Builds documents from texts or ``(text, lang, source)``,"""
 
     def build(rows, first_id=0):
         full = [(r, "en", "a") if r is None or isinstance(r, str) else r for r in rows]
