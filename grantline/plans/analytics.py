@@ -36,6 +36,12 @@ def patents_per(links: DataFrame, entity: str) -> DataFrame:
     )
 
 
+def patent_classes(t: Tables) -> DataFrame:
+    """Distinct ``patent_id, mainclass_id`` pairs, both present."""
+    present = F.col("mainclass_id").isNotNull() & F.col("patent_id").isNotNull()
+    return t.classifications.where(present).select("patent_id", "mainclass_id").distinct()
+
+
 def linked_patent_total(links: DataFrame, where=None) -> DataFrame:
     """One row, one column ``d``: distinct non-NULL patent ids of the links."""
     rows = links.where(F.col("patent_id").isNotNull())
@@ -351,19 +357,22 @@ FROM patents WHERE year BETWEEN 1990 AND 2024 GROUP BY year ORDER BY year""")
 def patent_details(spark: SparkSession, source, n: int | None = 50) -> DataFrame:
     """The most recent link rows with patent, inventor and company attributes.
 
-    Inner joins: links to unknown patents, inventors or companies drop out, and
-    repeated link rows stay repeated.
+    Links to unknown patents, inventors or companies drop out, and repeated link
+    rows stay repeated. The leading links are found by ids and years alone;
+    titles and names are attached to those rows only.
     """
     t = catalog(spark, source)
     links = t.patent_links.where(F.col("company_id").isNotNull())
-    pats = t.patents.where(F.col("year").isNotNull()).select("patent_id", "title", "year", "filing_date")
+    known = links.join(t.patents.where(F.col("year").isNotNull()).select("patent_id", "year"), "patent_id").join(
+        t.inventors.select("inventor_id"), "inventor_id", "left_semi").join(
+        t.companies.select("company_id"), "company_id", "left_semi")
+    order = [F.col("year").desc(), F.col("patent_id").asc(), F.col("inventor_id").asc(), F.col("company_id").asc()]
+    pats = t.patents.select("patent_id", "title", "filing_date")
     inv = t.inventors.select("inventor_id", F.col("name").alias("inventor"), F.col("country").alias("inventor_country"))
     com = t.companies.select("company_id", F.col("name").alias("company"), F.col("country").alias("company_country"))
-    rows = links.join(pats, "patent_id").join(inv, "inventor_id").join(com, "company_id")
-    out = top_n(rows, n, F.col("year").desc(), F.col("patent_id").asc(), F.col("inventor_id").asc(),
-                F.col("company_id").asc())
-    return out.select("patent_id", "title", "year", "filing_date", "inventor", "inventor_country",
-                      "company", "company_country")
+    out = top_n(known, n, *order).join(pats, "patent_id").join(inv, "inventor_id").join(com, "company_id")
+    return out.orderBy(*order).select("patent_id", "title", "year", "filing_date", "inventor", "inventor_country",
+                                      "company", "company_country")
 
 
 PATENT_DETAILS_SQL = over_raw("""

@@ -16,6 +16,7 @@ CASES = [
     (C.company_citation_impact, C.COMPANY_CITATION_IMPACT_SQL),
     (C.self_citations, C.SELF_CITATIONS_SQL),
     (C.citation_year_gap, C.CITATION_YEAR_GAP_SQL),
+    (C.citation_lag_by_class, C.CITATION_LAG_BY_CLASS_SQL),
     (C.class_citation_flows, C.CLASS_CITATION_FLOWS_SQL),
     (C.heavy_cited_patents, C.HEAVY_CITED_PATENTS_SQL),
     (C.citation_reach, C.CITATION_REACH_SQL),
