@@ -28,12 +28,13 @@ from grantline.plans import (
     networks,
     profiles,
     reports,
+    search,
     trends,
 )
 from grantline.plans.catalog import RawTables
 from grantline.session import configure
 
-MODULES = (analytics, approx, audits, citations, curate, load, networks, profiles, reports, trends)
+MODULES = (analytics, approx, audits, citations, curate, load, networks, profiles, reports, search, trends)
 
 
 def jobs() -> dict:

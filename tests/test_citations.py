@@ -18,6 +18,7 @@ CASES = [
     (C.citation_year_gap, C.CITATION_YEAR_GAP_SQL),
     (C.citation_lag_by_class, C.CITATION_LAG_BY_CLASS_SQL),
     (C.class_citation_flows, C.CLASS_CITATION_FLOWS_SQL),
+    (C.infer_missing_classes, C.INFER_MISSING_CLASSES_SQL),
     (C.heavy_cited_patents, C.HEAVY_CITED_PATENTS_SQL),
     (C.citation_reach, C.CITATION_REACH_SQL),
 ]
