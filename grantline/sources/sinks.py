@@ -99,22 +99,22 @@ class Materializer:
     the row-serialized files of ``checkpoint()``, and a written step survives
     the loss of any executor. Each step lives in its own folder under one run
     folder created here; ``release`` deletes a step once a later one replaces
-    it, and ``close`` deletes the run folder. Nothing else is ever deleted.
+    it, ``finish`` writes the last step and deletes all before it, and ``close``
+    deletes the run folder. Nothing else is ever deleted.
     """
 
     def __init__(self, spark: SparkSession, label: str):
         self.spark = spark
         self.root = scratch_dir(spark, label)
         self.count = 0
-        self._paths: dict[int, str] = {}
+        self._steps: dict[str, DataFrame] = {}
 
     def write(self, df: DataFrame) -> DataFrame:
         self.count += 1
         path = f"{self.root}/step-{self.count:05d}"
         df.write.parquet(path)
-        out = self.spark.read.parquet(path)
-        self._paths[id(out)] = path
-        return out
+        self._steps[path] = self.spark.read.parquet(path)
+        return self._steps[path]
 
     def write_observed(self, df: DataFrame, *metrics) -> tuple[DataFrame, dict]:
         """``write`` that also returns aggregate ``metrics`` computed while writing
@@ -130,12 +130,19 @@ class Materializer:
         hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
         hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(hadoop_path, True)
 
-    def release(self, df: DataFrame) -> None:
-        """Delete the files behind a DataFrame returned by ``write``."""
-        path = self._paths.pop(id(df), None)
-        if path:
+    def release(self, *written: DataFrame) -> None:
+        """Delete the files behind DataFrames returned by ``write``; others are left alone."""
+        for path in [p for p, step in self._steps.items() if any(step is df for df in written)]:
+            del self._steps[path]
             self._delete(path)
 
+    def finish(self, df: DataFrame) -> DataFrame:
+        """``write`` for a run's result: only its files stay."""
+        earlier = list(self._steps.values())
+        out = self.write(df)
+        self.release(*earlier)
+        return out
+
     def close(self) -> None:
-        self._paths.clear()
+        self._steps.clear()
         self._delete(self.root)
