@@ -239,7 +239,8 @@ def near_duplicates(docs: DataFrame, store: Materializer, least: float = 0.8) ->
 def drop_near_duplicates(docs: DataFrame, store: Materializer, least: float = 0.8) -> DataFrame:
     """One row of ``docs`` for each class: that of its smallest ``doc_id``. Rows without a ``doc_id`` stay."""
     classes = near_duplicates(docs, store, least).where(F.col("doc_id") == F.col("class_id")).select("doc_id").distinct()
-    first = docs.join(classes, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    # The ids kept are nearly as many as the documents: hash them, and let the texts stream past unsorted.
+    first = docs.join(store.finish(classes).hint("shuffle_hash"), "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
     return first.unionByName(docs.where(F.col("doc_id").isNull()))
 
 

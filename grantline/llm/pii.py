@@ -142,7 +142,8 @@ def mask_personal_data(docs: DataFrame, store: Materializer) -> DataFrame:
     columns, and texts without spans, stay as they are.
     """
     spans = find_personal_data(docs, store).where(F.size("spans") > 0).dropDuplicates(["doc_id", "text_key"])
-    spans = store.write(spans.select(F.struct("doc_id", "text_key", "spans").alias("personal_data")))
+    # Spans grow with the documents: hash them, and let the texts stream past unsorted.
+    spans = store.finish(spans.select(F.struct("doc_id", "text_key", "spans").alias("personal_data"))).hint("shuffle_hash")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -55,45 +55,71 @@ def _shrunk(rows: DataFrame, keys: list[str], parent: Column, name: str) -> Data
     return sites.select(*keys, ((F.col("good") + strength * F.col("prior")) / (F.col("n") + strength)).alias(name))
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, store: Materializer, host: str = "source", path: str = "lang",
-                  train_rows: int = 20_000, threshold: float = 0.05) -> DataFrame:
-    """``doc_id, score, kept, text_key`` per row of ``docs``: the probability that its quality is good.
+def _site(host: str, path: str) -> tuple[Column, Column]:
+    """``site_host`` and ``site_path``, in which null is a value like others."""
+    return F.to_json(F.struct(F.col(host).alias("h"))).alias("site_host"), F.to_json(F.struct(F.col(path).alias("p"))).alias("site_path")
 
-    ``labels`` (``doc_id``, ``quality`` 0 or 1) train the document model, on a
-    hash-chosen sample of about ``train_rows`` of them. ``host`` and ``path`` name the
-    columns of a document's site and of the part of it; nulls are a value of
-    their own. Everything is kept when the labels hold fewer than two classes.
-    A null or empty text is scored as a text without words. ``text_key`` is
-    ``xxhash64`` of the text, which tells rows of equal or null ids apart.
+
+def _stats(docs: DataFrame, host: str, path: str) -> DataFrame:
+    return with_counts(docs.select("doc_id", "text", *_site(host, path)), "doc_id", "site_host", "site_path")
+
+
+def _fit_sites(stats: DataFrame, labels: DataFrame, store: Materializer, train_rows: int) -> tuple[Column, DataFrame] | None:
+    """The score as an expression of the text counts and ``path_mean``, and the ``path_mean`` of each site.
+
+    None when the labels hold fewer than two classes.
     """
-    # The site columns get names of their own, which no count can clash with.
-    sites = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text", F.to_json(F.struct(F.col(host).alias("h"))).alias("site_host"),
-                        F.to_json(F.struct(F.col(path).alias("p"))).alias("site_path"))
-    stats = store.write(with_counts(sites, "doc_id", "text_key", "site_host", "site_path"))
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").alias("quality"))
     share = min(1.0, train_rows / max(known.count(), 1))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     sample = stats.join(chosen, "doc_id").select("quality", F.array(*_inputs()).alias("x")).toPandas()
     if sample["quality"].nunique() < 2:
-        return stats.select("doc_id", F.lit(1.0).alias("score"), F.lit(True).alias("kept"), "text_key")
+        return None
     *weights, constant = fit_logistic(np.stack(sample["x"]), sample["quality"].to_numpy(float)).tolist()
     own = sum((F.lit(w) * x for w, x in zip(weights, _inputs(), strict=True)), F.lit(constant))
     own = F.greatest(F.least(own, F.lit(30.0)), F.lit(-30.0))
-    rows = stats.select("doc_id", "text_key", "site_host", "site_path", own.alias("own")).withColumn("p", 1 / (1 + F.exp(-F.col("own"))))
+    rows = stats.select("site_host", "site_path", (1 / (1 + F.exp(-own))).alias("p"))
     overall = rows.agg(F.avg("p")).first()[0] or 0.5
     hosts = store.write(_shrunk(rows, ["site_host"], F.lit(overall), "host_mean"))
     paths = store.write(_shrunk(rows.join(hosts, "site_host"), ["site_host", "site_path"], F.col("host_mean"), "path_mean"))
     # The overall rate is already in the constant of the document model.
-    log_odds = F.col("own") + _logit(F.col("path_mean")) - _logit(F.lit(overall))
-    score = 1 / (1 + F.exp(-log_odds))
-    return rows.join(paths, ["site_host", "site_path"]).select(
-        "doc_id", score.alias("score"), (score >= threshold).alias("kept"), "text_key")
+    log_odds = own + _logit(F.col("path_mean")) - _logit(F.lit(overall))
+    return 1 / (1 + F.exp(-log_odds)), paths
+
 
+def judge_quality(docs: DataFrame, labels: DataFrame, store: Materializer, host: str = "source", path: str = "lang",
+                  train_rows: int = 20_000, threshold: float = 0.05) -> DataFrame:
+    """``doc_id, score, kept`` per row of ``docs``: the probability that its quality is good.
 
-def keep_good(docs: DataFrame, labels: DataFrame, store: Materializer) -> DataFrame:
-    """The rows of ``docs`` that ``judge_quality`` keeps."""
-    bad = store.write(judge_quality(docs, labels, store).where(~F.col("kept")).select(F.col("doc_id").alias("bad_id"), F.col("text_key").alias("bad_key")))
-    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["bad_id"]) & (F.xxhash64(docs["text"]) == bad["bad_key"]), "left_anti")
+    ``labels`` (``doc_id``, ``quality`` 0 or 1) train the document model, on a
+    hash-chosen sample of about ``train_rows`` of them. ``host`` and ``path`` name the
+    columns of a document's site and of the part of it; nulls are a value of
+    their own. Everything is kept when the labels hold fewer than two classes.
+    A null or empty text is scored as a text without words.
+    """
+    stats = store.write(_stats(docs, host, path))
+    fitted = _fit_sites(stats, labels, store, train_rows)
+    if fitted is None:
+        return stats.select("doc_id", F.lit(1.0).alias("score"), F.lit(True).alias("kept"))
+    score, sites = fitted
+    return stats.join(sites, ["site_host", "site_path"]).select("doc_id", score.alias("score"), (score >= threshold).alias("kept"))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, store: Materializer, host: str = "source", path: str = "lang",
+              train_rows: int = 20_000, threshold: float = 0.05) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps.
+
+    Texts are counted a second time rather than joined to verdicts written
+    before: only the means of the sites, far fewer than the documents, are joined.
+    """
+    fitted = _fit_sites(store.write(_stats(docs, host, path)), labels, store, train_rows)
+    if fitted is None:
+        return docs
+    score, sites = fitted
+    others = [c for c in docs.columns if c != "text"]
+    whole = docs.select("text", F.struct(*others).alias("other_columns"), *_site(host, path))
+    rows = with_counts(whole, "text", "other_columns", "site_host", "site_path").join(store.finish(sites), ["site_host", "site_path"])
+    return rows.where(score >= threshold).select(*(c if c == "text" else F.col("other_columns")[c].alias(c) for c in docs.columns))
 
 
 def site_quality(spark: SparkSession, folder: str) -> DataFrame:

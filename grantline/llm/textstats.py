@@ -57,15 +57,14 @@ def with_counts(docs: DataFrame, *keep: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [count_text(x.as_py()) for x in batch.column(len(keep))]
+            rows = [count_text(x.as_py()) for x in batch.column("text")]
             found = np.array(rows, dtype=np.int64).reshape(-1, len(COUNTS))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[: len(keep)], *(pa.array(found[:, i]) for i in range(len(COUNTS)))],
                 names=[*keep, *COUNTS],
             )
 
-    kept = docs.select(*keep, "text")
-    schema = kept.drop("text").schema
+    schema = docs.select(*keep).schema
     for name in COUNTS:
         schema = schema.add(name, "long")
-    return kept.mapInArrow(count, schema)
+    return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(count, schema)

@@ -47,3 +47,17 @@ def test_without_rows_or_labels(spark, documents, store):
     assert reject_outliers(documents([]), store).count() == 0
     assert judge_quality(documents([]), labels, store).count() == 0
     assert [r.kept for r in judge_quality(documents(["a b", None]), labels, store).collect()] == [True, True]
+
+
+def test_kept_rows_are_those_judged_good_and_keep_every_column(spark, documents, store, prose):
+    good = [(prose(40 + k, k), None if k % 3 else "en", "a" if k % 2 else None) for k in range(40)]
+    junk = [(" ".join(f"{w}&&&" for w in prose(40, 90 + k).split()), "en", "b") for k in range(40)]
+    docs = documents([*good, *junk, (None, None, None)])
+    docs = docs.unionByName(docs.where("doc_id in (1, 50)")).selectExpr("*", "doc_id n_words", "'x' site_host", "array(lang) other_columns")
+    labels = spark.createDataFrame([(k, int(k < 40), 0) for k in range(80)], "doc_id long, quality int, toxic int")
+    judged = sorted(r.doc_id for r in judge_quality(docs, labels, store).where("kept").collect())
+    kept = keep_good(docs, labels, store)
+    assert kept.schema == docs.schema
+    assert sorted(r.doc_id for r in kept.collect()) == judged
+    assert {1, 39} <= set(judged) and 50 not in judged
+    assert sorted(map(str, kept.collect())) == sorted(str(r) for r in docs.collect() if r.doc_id in judged)
