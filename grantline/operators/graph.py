@@ -80,7 +80,7 @@ def page_rank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: fl
         change = seen["delta"] + abs(next_mass - dangling_mass)
         dangling_mass = next_mass
         store.release(state)
-        state = new.select("k", "f", "score")
+        state = new
         least, since = (change, 0) if change < least else (least, since + 1)
         if since == 100:
             raise ArithmeticError(f"scores keep changing by {least}, more than {tol}")
@@ -91,8 +91,8 @@ def page_rank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: fl
     dangling = index.select("k").join(out_deg.select(F.col("s").alias("k")), "k", "left_anti").join(
         into_dangling, "k", "left"
     ).select("k", (F.lit(base) + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))).alias("score"))
-    scores = store.write(state.select("k", "score").unionByName(dangling))
-    return index.join(scores, "k").select("id", "score")
+    scores = state.select("k", "score").unionByName(dangling)
+    return store.finish(index.join(scores, "k").select("id", "score"))
 
 
 def dense_ids(store: Materializer, ids: DataFrame) -> DataFrame:
@@ -102,20 +102,19 @@ def dense_ids(store: Materializer, ids: DataFrame) -> DataFrame:
     return store.write(ids.select("id").distinct().select("id", F.monotonically_increasing_id().alias("k")))
 
 
-def bounded_reach(edges: DataFrame, k: int) -> DataFrame:
+def bounded_reach(edges: DataFrame, k: int, store: Materializer) -> DataFrame:
     """Distinct ``src, dst`` pairs joined by a directed path of 1 to ``k`` edges.
 
     Semi-naive expansion: each round extends only the pairs first found in the
     previous round and drops pairs found in any earlier round, so the rounds'
     frontiers are disjoint and their union is the answer. Each frontier is
-    written to the checkpoint folder, which cuts the lineage.
+    written by ``store``, which cuts the lineage, except the last and largest,
+    which the caller can aggregate without its ever being stored.
     """
-    spark = edges.sparkSession
-    store = Materializer(spark, "reach")
     first = store.write(edges.select("src", "dst").distinct())
     frontiers = [first]
     step = first.select(F.col("src").alias("mid"), F.col("dst").alias("next"))
-    for _ in range(2, k + 1):
+    for hops in range(2, k + 1):
         last = frontiers[-1]
         grown = last.join(step, last["dst"] == step["mid"]).select(
             "src", F.col("next").alias("dst"), F.lit(False).alias("seen")
@@ -126,8 +125,8 @@ def bounded_reach(edges: DataFrame, k: int) -> DataFrame:
         tagged = grown
         for earlier in frontiers:
             tagged = tagged.unionByName(earlier.select("src", "dst", F.lit(True).alias("seen")))
-        fresh = tagged.groupBy("src", "dst").agg(F.max("seen").alias("seen")).where(~F.col("seen"))
-        frontiers.append(store.write(fresh.select("src", "dst")))
+        fresh = tagged.groupBy("src", "dst").agg(F.max("seen").alias("seen")).where(~F.col("seen")).select("src", "dst")
+        frontiers.append(fresh if hops == k else store.write(fresh))
     out = frontiers[0]
     for f in frontiers[1:]:
         out = out.unionByName(f)
@@ -149,7 +148,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     ).select("a", "b")
     labels = smallest_labels(keyed, index.select("k"), store)
     names = index.select(F.col("k").alias("label"), F.col("id").alias("component"))
-    return labels.join(index, "k").join(names, "label").select("id", "component")
+    return store.finish(labels.join(index, "k").join(names, "label").select("id", "component"))
 
 
 def smallest_labels(pairs: DataFrame, nodes: DataFrame, store: Materializer) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from grantline.operators.graph import bounded_reach, page_rank
 from grantline.plans import citations as C
 from grantline.plans.sqltext import over_raw
+from grantline.sources.sinks import Materializer
 
 from support import assert_same, duck_rows
 
@@ -81,10 +82,21 @@ def test_bounded_reach_brute_force(spark):
     edges = [("a", "b"), ("b", "c"), ("c", "a"), ("c", "d"), ("d", "e"), ("e", "f"), ("f", "f")]
     e_df = spark.createDataFrame(edges, "src string, dst string")
     for k in (1, 2, 3, 4):
-        got = {(r["src"], r["dst"]) for r in bounded_reach(e_df, k).collect()}
+        got = {(r["src"], r["dst"]) for r in bounded_reach(e_df, k, Materializer(spark, "reach")).collect()}
         want = set(edges)
         frontier = set(edges)
         for _ in range(k - 1):
             frontier = {(s, t2) for s, t in frontier for s2, t2 in edges if t == s2}
             want |= frontier
         assert got == want
+
+
+def test_only_the_result_of_a_run_stays(spark):
+    store = Materializer(spark, "finish")
+    first = store.write(spark.range(3))
+    result = store.finish(first.selectExpr("id + 1 AS id"))
+    assert sorted(r.id for r in result.collect()) == [1, 2, 3]
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(store.root)
+    steps = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    assert [s.getPath().getName() for s in steps] == ["step-00002"]
+    store.close()
