@@ -3,6 +3,8 @@
 Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``): each
 task builds a fixed-size sketch per group, so a group costs a few kilobytes in
 the shuffle no matter how many rows it holds, and there is no distinct stage.
+Counts per inventor, of whom there are many with few patents, use sketches that
+start small (``hll_sketch_agg``).
 Quantiles use Spark's ``percentile_approx`` summaries.
 """
 
@@ -19,13 +21,17 @@ from grantline.plans.catalog import RawTables, catalog
 TIGHT_RSD = 0.005
 # 1% keeps a 5% bound at five standard deviations.
 RSD = 0.01
+# 2^14 registers at most: a standard deviation of about 0.8%.
+SKETCH_BITS = 14
 
 
 def approx_top_inventors(spark: SparkSession, source, n: int = 15) -> DataFrame:
     """Leading inventors by sketched distinct patent counts."""
     t = catalog(spark, source)
     links = t.patent_links.where(F.col("inventor_id").isNotNull() & F.col("patent_id").isNotNull())
-    counts = links.groupBy("inventor_id").agg(F.approx_count_distinct("patent_id", RSD).alias("total_patents"))
+    # Most inventors have a few patents; these sketches start small and grow with the count.
+    sketch = F.hll_sketch_agg("patent_id", F.lit(SKETCH_BITS))
+    counts = links.groupBy("inventor_id").agg(F.hll_sketch_estimate(sketch).alias("total_patents"))
     rows = counts.join(t.inventors, "inventor_id")
     out = top_n(rows, n, F.col("total_patents").desc(), F.col("inventor_id").asc())
     return out.select("inventor_id", F.col("name").alias("inventor"), "country", "total_patents")
