@@ -71,7 +71,7 @@ class Lexicon:
         return at, np.where(at < 0, OTHER, self.entry[at])
 
 
-def _train(texts: DataFrame, lexicon: Lexicon, start: np.ndarray | None, every: int) -> DataFrame:
+def _train(texts: DataFrame, lexicon: Lexicon, start: np.ndarray | None) -> DataFrame:
     """``task, part, n, weights``: the network as trained by each task on its own texts, in parts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +81,7 @@ def _train(texts: DataFrame, lexicon: Lexicon, start: np.ndarray | None, every:
         for batch in batches:
             for some in slices(batch.column(0), 16_000_000):
                 words = [lexicon.look_up(tokens(t))[1] for t in some if t]
-                model.train(words, every=every)
+                model.train(words)
                 seen += sum(map(len, words))
         parts = [p.tobytes() for p in np.array_split(model.flat(), _PARTS)] if seen else []
         yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array([seen] * len(parts), pa.int64()), pa.array(parts, pa.binary())],
@@ -97,12 +97,12 @@ def _average(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"task": [rows["task"].iloc[0]], "part": [rows["part"].iloc[0]], "n": [rows["n"].sum()], "weights": [mean.tobytes()]})
 
 
-def train_network(texts: DataFrame, lexicon: Lexicon, warm_rows: int = 2000, every: int = 8) -> RecurrentLM:
+def train_network(texts: DataFrame, lexicon: Lexicon, warm_rows: int = 2000) -> RecurrentLM:
     """A network trained on ``texts`` by all tasks at once.
 
     About ``warm_rows`` texts, chosen by hash, give common first weights. From
-    these each task trains on every ``every``-th piece of each of its texts, and the
-    tasks' weights are averaged by their numbers of words.
+    these each task trains on all of its texts, and the tasks' weights are averaged
+    by their numbers of words.
     """
     schema = "task int, part int, n long, weights binary"
 
@@ -113,8 +113,8 @@ def train_network(texts: DataFrame, lexicon: Lexicon, warm_rows: int = 2000, eve
 
     share = min(1.0, warm_rows / max(texts.count(), 1))
     warm = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).coalesce(1)
-    first = merged(_train(warm, lexicon, None, 1))
-    final = merged(_train(texts, lexicon, first, every))
+    first = merged(_train(warm, lexicon, None))
+    final = merged(_train(texts, lexicon, first))
     return RecurrentLM() if final is None else RecurrentLM().load(final)
 
 

@@ -116,14 +116,13 @@ class RecurrentLM:
                 total[rows] += found.sum(axis=1)
         return total
 
-    def train(self, texts: list[np.ndarray], together: int = 512, window: int = 32, every: int = 1, rate: float = 0.15) -> None:
-        """One pass over every ``every``-th piece of eight windows of the ``texts``, updating the weights after each window.
+    def train(self, texts: list[np.ndarray], together: int = 512, window: int = 32, rate: float = 0.15) -> None:
+        """One pass over all words of the ``texts``, updating the weights after each window.
 
-        The first piece of a text to be trained moves on from text to text. State passes between the windows of a piece.
+        Texts are cut into pieces of eight windows. State passes between the windows of a piece.
         """
         size = 8 * window
-        pieces = [np.append(END if s == 0 else t[s - 1], t[s : s + size])
-                  for k, t in enumerate(texts) for s in range(k % every * size % max(len(t), 1), len(t), every * size)]
+        pieces = [np.append(END if s == 0 else t[s - 1], t[s : s + size]) for t in texts for s in range(0, len(t), size)]
         pieces.sort(key=lambda p: -len(p))
         starts = np.random.default_rng(1).permutation(range(0, len(pieces), together))
         for first in starts:

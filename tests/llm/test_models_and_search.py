@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from grantline.llm.language_id import identify, learn_languages
-from grantline.llm.lm_scoring import score_texts, tokens
+from grantline.llm.lm_scoring import Lexicon, score_texts, tokens, train_network
 from grantline.llm.recurrent_lm import END, WORDS, RecurrentLM
 from grantline.llm.vector_search import products, top_k
 
@@ -62,3 +62,13 @@ def test_network_learns_what_follows_what():
     assert model.score(held_out).sum() / sum(map(len, held_out)) > -0.7  # words alone leave over 1.4
     one, window = model.score(held_out[:1], window=64), model.score(held_out[:1], window=7)
     assert math.isclose(one[0], window[0], rel_tol=1e-4)
+
+
+def test_network_trains_on_all_words(documents, prose):
+    texts = [prose(n, n, "abc") for n in (277, 900, 2500)]
+    count = Counter(w for t in texts for w in tokens(t))
+    lexicon = Lexicon(count, sum(count.values()), len(count))
+    whole = RecurrentLM()
+    whole.train([lexicon.look_up(tokens(t))[1] for t in texts])
+    trained = train_network(documents(texts).coalesce(1), lexicon, warm_rows=0)
+    assert np.allclose(trained.flat(), whole.flat(), atol=1e-5)
