@@ -97,6 +97,16 @@ def _average(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"task": [rows["task"].iloc[0]], "part": [rows["part"].iloc[0]], "n": [rows["n"].sum()], "weights": [mean.tobytes()]})
 
 
+def first_texts(texts: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` of the ``texts``, chosen by hash, in one partition and in order, which decides the weights.
+
+    All tasks filter, and only the texts chosen move.
+    """
+    share = min(1.0, rows / max(texts.count(), 1))
+    chosen = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    return chosen.repartition(1).sortWithinPartitions("doc_id", "text")
+
+
 def train_network(texts: DataFrame, lexicon: Lexicon, warm_rows: int = 2000) -> RecurrentLM:
     """A network trained on ``texts`` by all tasks at once.
 
@@ -111,9 +121,7 @@ def train_network(texts: DataFrame, lexicon: Lexicon, warm_rows: int = 2000) ->
         rows = sorted(once.groupBy("part").applyInPandas(_average, schema).select("part", "weights").collect())
         return np.concatenate([np.frombuffer(r["weights"], np.float32) for r in rows]) if rows else None
 
-    share = min(1.0, warm_rows / max(texts.count(), 1))
-    warm = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).coalesce(1)
-    first = merged(_train(warm, lexicon, None))
+    first = merged(_train(first_texts(texts, warm_rows), lexicon, None))
     final = merged(_train(texts, lexicon, first))
     return RecurrentLM() if final is None else RecurrentLM().load(final)
 

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from grantline.llm.language_id import identify, learn_languages
-from grantline.llm.lm_scoring import Lexicon, score_texts, tokens, train_network
+from grantline.llm.lm_scoring import Lexicon, first_texts, score_texts, tokens, train_network
 from grantline.llm.recurrent_lm import END, WORDS, RecurrentLM
 from grantline.llm.vector_search import products, top_k
 
@@ -72,3 +72,11 @@ def test_network_trains_on_all_words(documents, prose):
     whole.train([lexicon.look_up(tokens(t))[1] for t in texts])
     trained = train_network(documents(texts).coalesce(1), lexicon, warm_rows=0)
     assert np.allclose(trained.flat(), whole.flat(), atol=1e-5)
+
+
+def test_all_tasks_choose_the_first_texts(documents):
+    docs = documents([f"text {k}" for k in range(400)]).repartition(4)
+    chosen = first_texts(docs, 100)
+    ids = [r.doc_id for r in chosen.collect()]
+    assert 50 < len(ids) < 150 and ids == sorted(ids) and chosen.rdd.getNumPartitions() == 1
+    assert "Coalesce" not in chosen._jdf.queryExecution().executedPlan().toString()
