@@ -3,8 +3,10 @@
 A text is its set of 5-word shingles, weighted by how often each occurs. Every
 shingle is a Poisson process whose rate is its weight; an arrival falls into one
 of the signature's registers, which keeps its earliest. Two signatures agree in
-a register with the probability Jaccard similarity of the texts. Texts that
-agree in a whole band of registers are compared by their shingles.
+a register with the probability Jaccard similarity of the texts. A text that
+repeats shingles has a second signature, in which each weighs the same, so that
+copies which differ in how often a passage occurs are found too. Texts that
+agree in a whole band of registers are compared by their distinct shingles.
 """
 
 from __future__ import annotations
@@ -87,6 +89,16 @@ def band_keys(registers: np.ndarray) -> np.ndarray:
     return out
 
 
+def text_bands(shingles: list[np.ndarray]) -> list[np.ndarray]:
+    """The distinct band keys of each text: those of its counted shingles, and those of its distinct ones."""
+    out = list(band_keys(signatures(shingles)))
+    sets = {k: one for k, s in enumerate(shingles) if len(one := np.unique(s)) < len(s)}
+    if sets:
+        for k, keys in zip(sets, band_keys(signatures(list(sets.values()))), strict=True):
+            out[k] = np.union1d(out[k], keys)
+    return out
+
+
 def _sign(docs: DataFrame, most: int = 1_000_000) -> DataFrame:
     """``doc_id, text_key, bands`` of every text that has words."""
 
@@ -94,9 +106,9 @@ def _sign(docs: DataFrame, most: int = 1_000_000) -> DataFrame:
         hashes = _WordHashes()
 
         def flush() -> pa.RecordBatch:
-            bands = band_keys(signatures(shingles)).astype(np.int64)
-            offsets = pa.array(np.arange(len(bands) + 1) * BANDS, pa.int32())
-            return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(keys, pa.binary()), pa.ListArray.from_arrays(offsets, pa.array(bands.ravel()))],
+            bands = text_bands(shingles)
+            offsets = pa.array(np.append(0, np.cumsum([len(b) for b in bands])), pa.int32())
+            return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(keys, pa.binary()), pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(bands).astype(np.int64)))],
                                               names=["doc_id", "text_key", "bands"])
 
         ids, keys, shingles, size = [], [], [], 0

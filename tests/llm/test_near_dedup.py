@@ -49,6 +49,15 @@ def test_classes_equal_all_pairs(documents, store, prose):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(found.values()))
 
 
+def test_copies_that_repeat_a_line_more_often(documents, store, prose):
+    texts = []
+    for k in range(12):
+        text = prose(200, 100 + k)
+        texts += [text, " ".join([text, *[" ".join(text.split()[-10:])] * 40])]
+    found = {r.doc_id: r.class_id for r in near_duplicates(documents(texts), store).collect()}
+    assert found == {k: k - k % 2 for k in range(24)} == brute(dict(enumerate(texts)))
+
+
 def test_no_rows(documents, store):
     assert near_duplicates(documents([]), store).count() == 0
 
