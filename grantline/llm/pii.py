@@ -25,8 +25,10 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
-# A word that may be an identifier: an at sign, or five digits or more.
-_LIKELY = re.compile(r"[^ \t-\r]*(?:@|[0-9](?:[^ \t-\r0-9]*[0-9]){4})[^ \t-\r]*")
+# A word with an at sign or a digit.
+_MARKED = re.compile(r"(?<![^ \t-\r])[^ \t-\r@0-9]*[@0-9][^ \t-\r]*")
+# An address in words, as in "name at example dot com".
+_SPELLED = re.compile(r"(?<![\w.+%-])[\w.+%-]+[ \t]+[(\[{<]?at[)\]}>]?[ \t]+[\w-]+(?:(?:\.|[ \t]+[(\[{<]?dot[)\]}>]?[ \t]+)[\w-]+)+", re.IGNORECASE)
 _EDGES = "\"'`()[]{}<>,;:!?.*#$%&|="
 
 
@@ -62,13 +64,43 @@ def _context(text: str, start: int, end: int) -> list[str]:
     return ([f"{' '.join(before)} _"] if len(before) == 2 else []) + ([f"{before[-1]} _ {after[0]}"] if before and after else [])
 
 
+def _candidates(text: str, known: list[tuple[str, int, int]]) -> list[tuple[int, int]]:
+    """``(start, end)`` of what may be an identifier beside the ``known`` ones.
+
+    These are words with an at sign, addresses in words, and runs of words with
+    digits on one line, which have 5 digits or more together. A run ends before its
+    20th digit, as no identifier is longer, unless a single word has more.
+    """
+    free = lambda start, end: not any(a < end and start < b for _, a, b in known)
+    out = [m.span() for m in _SPELLED.finditer(text) if free(*m.span())]
+    runs: list[tuple[int, int, int]] = []
+    for m in _MARKED.finditer(text):
+        start, end = m.span()
+        if not free(start, end):
+            continue
+        n = len(_DIGIT.findall(m[0]))
+        if "@" in m[0]:
+            out.append((start, end))
+        elif runs and runs[-1][2] + n < 20 and not text[runs[-1][1] : start].strip(" \t"):
+            runs[-1] = (runs[-1][0], end, runs[-1][2] + n)
+        else:
+            runs.append((start, end, n))
+    return out + [(start, end) for start, end, n in runs if n >= 5]
+
+
 def _mentions(text: str, known: list[tuple[str, int, int]]) -> list[dict]:
     """Values that are or may be identifiers, with their kind (null if unknown) and patterns."""
     out = [{"kind": k, "start": a, "end": b, "value": text[a:b].lower(), "patterns": _context(text, a, b)} for k, a, b in known]
-    for m in _LIKELY.finditer(text) if "@" in text or _DIGIT.search(text) else ():
-        start, end = m.start() + len(m[0]) - len(m[0].lstrip(_EDGES)), m.end() - len(m[0]) + len(m[0].rstrip(_EDGES))
-        if start < end and not any(a < end and start < b for _, a, b in known):
-            out.append({"kind": None, "start": start, "end": end, "value": text[start:end].lower(), "patterns": _context(text, start, end)})
+    for first, last in _candidates(text, known):
+        whole = text[first:last]
+        # A bracket that closes within the value belongs to it.
+        start = last - len(whole.lstrip(_EDGES.replace("(", "") if ")" in whole.rstrip(_EDGES) else _EDGES))
+        end = first + len(whole.rstrip(_EDGES))
+        if start < end:
+            while first and text[first - 1] in _EDGES:
+                first -= 1
+            patterns = dict.fromkeys(_context(text, start, end) + _context(text, first, end))
+            out.append({"kind": None, "start": start, "end": end, "value": text[start:end].lower(), "patterns": list(patterns)})
     return [x for x in out if len(x["value"]) <= 200]
 
 

@@ -38,3 +38,11 @@ def test_contexts_reveal_other_forms(documents, store):
     assert len(masked) == 45 and masked[40].text == "please call me at [PHONE] today"
     assert masked[41].text == "version 1234567 is out" and masked[42].text is None
     assert find_personal_data(documents([]), store).count() == 0
+
+
+def test_contexts_reveal_values_of_several_words(documents, store):
+    known = [f"please call me at +1 555 010 {k:04d} today" for k in range(40)] + [f"or write to user{k}@example.com today" for k in range(40)]
+    others = ["407 555 7710", "(407) 555-7710", "(4075557710)", "jane at example dot com", "jane (at) example.com"]
+    docs = documents([*known, *(f"please call me at {x} now" for x in others[:3]), *(f"or write to {x} now" for x in others[3:]), "call me at noon"])
+    masked = [r.text for r in mask_personal_data(docs, store).orderBy("doc_id").collect()][80:]
+    assert masked == ["please call me at [PHONE] now"] * 2 + ["please call me at ([PHONE]) now"] + ["or write to [EMAIL] now"] * 2 + ["call me at noon"]
