@@ -52,7 +52,8 @@ def fixed_forms(text: str) -> list[tuple[str, int, int]]:
         found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
         for kind, form, least, most in (("card", _CARD, 13, 19), ("phone", _PHONE, 9, 15)):
             for m in form.finditer(text):
-                digits = "".join(_DIGIT.findall(m[0])) if len(m[0]) < 1000 else ""
+                # 19 digits of a card take 37 characters at most; a phone number may hold any number of separators.
+                digits = "".join(_DIGIT.findall(m[0])) if kind == "phone" or len(m[0]) < 38 else ""
                 if least <= len(digits) <= most and (kind == "phone" or luhn(digits)):
                     found.append((kind, *m.span()))
     return found

@@ -27,6 +27,7 @@ def test_fixed_forms_equal_plain_patterns():
         text = "".join(rng.choice(parts) for _ in range(rng.randint(0, 25)))
         assert fixed_forms(text) == list(plain(text)), text
     assert fixed_forms("a" * 200_000 + "1" * 200_000) == []
+    assert fixed_forms("+1" + "." * 1000 + "555010999") == [("phone", 0, 1011)]
 
 
 def test_contexts_reveal_other_forms(documents, store):
