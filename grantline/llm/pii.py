@@ -9,6 +9,7 @@ surround known identifiers reveal others, written in forms of their own.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -49,7 +50,7 @@ def fixed_forms(text: str) -> list[tuple[str, int, int]]:
             last = m.end()
             found.append(("email", start, last))
     if _DIGIT.search(text):
-        found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+        found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p) < 4 and int(p or 0) < 256 for p in (q.lstrip("0") for q in m[0].split(".")))]
         for kind, form, least, most in (("card", _CARD, 13, 19), ("phone", _PHONE, 9, 15)):
             for m in form.finditer(text):
                 # 19 digits of a card take 37 characters at most; a phone number may hold any number of separators.
@@ -72,7 +73,18 @@ def _candidates(text: str, known: list[tuple[str, int, int]]) -> list[tuple[int,
     digits on one line, which have 5 digits or more together. A run ends before its
     20th digit, as no identifier is longer, unless a single word has more.
     """
-    free = lambda start, end: not any(a < end and start < b for _, a, b in known)
+    taken: list[list[int]] = []
+    for start, end in sorted((a, b) for _, a, b in known):
+        if taken and start < taken[-1][1]:
+            taken[-1][1] = max(taken[-1][1], end)
+        else:
+            taken.append([start, end])
+    starts = [a for a, _ in taken]
+
+    def free(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return not before or taken[before - 1][1] <= start
+
     out = [m.span() for m in _SPELLED.finditer(text) if free(*m.span())]
     runs: list[tuple[int, int, int]] = []
     for m in _MARKED.finditer(text):
@@ -130,9 +142,9 @@ def _scan(docs: DataFrame) -> DataFrame:
 def _trusted(links: DataFrame, rounds: int, least_values: int, least_score: float) -> DataFrame:
     """``pattern, kind`` of the patterns that surround almost only identifiers of one kind.
 
-    ``links`` has each distinct pattern and value, with the value's kind if it is a
-    seed. A pattern scores the mean of its values' scores, one value that is no
-    identifier added; a value that is no seed scores the mean of its patterns.
+    ``links`` has each distinct pattern and value, with the value's kind if it is
+    known. A pattern scores the mean of its values' scores, one value that is no
+    identifier added; a value that isn't known scores the mean of its patterns.
     """
     kinds = links.where(F.col("kind").isNotNull()).groupBy("pattern", "kind").agg(F.count(F.lit(1)).alias("n"))
     kinds = kinds.groupBy("pattern").agg(F.max_by("kind", F.struct("n", "kind")).alias("of"), F.sum("n").alias("seeds"), F.max("n").alias("most"))
@@ -146,19 +158,38 @@ def _trusted(links: DataFrame, rounds: int, least_values: int, least_score: floa
     return patterns.where(F.col("trust") >= least_score).select("pattern", F.col("of").alias("kind"))
 
 
+def _spread(links: DataFrame, store: Materializer, rounds: int, least_values: int, least_score: float) -> DataFrame:
+    """``pattern, kind`` of all trusted patterns, those that only newly found values lead to included.
+
+    The values around which a trusted pattern stands count as known when patterns are judged again, until
+    none is added. A pattern once trusted stays so.
+    """
+    trusted, before = None, 0
+    while True:
+        found = _trusted(links, rounds, least_values, least_score)
+        if trusted is not None:
+            found = trusted.unionByName(found.join(trusted, "pattern", "left_anti"))
+        trusted, seen = store.write_observed(found, F.count(F.lit(1)).alias("patterns"))
+        if seen["patterns"] == before:
+            return trusted
+        before = seen["patterns"]
+        new = links.where(F.col("kind").isNull()).join(trusted.withColumnRenamed("kind", "new"), "pattern").groupBy("value").agg(F.min("new").alias("new"))
+        links = store.write(links.join(new, "value", "left").select("pattern", "value", F.coalesce("kind", "new").alias("kind")))
+
+
 def find_personal_data(docs: DataFrame, store: Materializer, rounds: int = 3, least_values: int = 5, least_score: float = 0.8) -> DataFrame:
     """``doc_id, text_key, base, spans`` for every row of ``docs``.
 
     ``base`` holds the fixed forms and ``spans`` those and the values found by
     context, both as ``kind, start, end`` (code points, end exclusive) in the order
     of ``KINDS``, then start. ``text_key`` is ``xxhash64`` of the text. A pattern is
-    trusted with ``least_values`` distinct seeds or more and a score of
-    ``least_score``. A null or empty text has no spans; repeated rows get equal ones.
+    trusted with ``least_values`` distinct known values or more and a score of
+    ``least_score``; what it surrounds is known from then on. A null or empty text has no spans; repeated rows get equal ones.
     """
     scanned = store.write(_scan(docs))
     mentions = scanned.select("doc_id", "text_key", F.inline("mentions"))
     links = mentions.select("value", F.explode("patterns").alias("pattern"), "kind").groupBy("pattern", "value").agg(F.max("kind").alias("kind"))
-    trusted = _trusted(links, rounds, least_values, least_score)
+    trusted = _spread(links, store, rounds, least_values, least_score)
     unknown = mentions.where(F.col("kind").isNull()).select("doc_id", "text_key", "start", "end", F.explode("patterns").alias("pattern"))
     found = unknown.join(trusted, "pattern").groupBy("doc_id", "text_key", "start", "end").agg(F.min("kind").alias("kind"))
     found = found.groupBy(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key")).agg(
@@ -172,22 +203,24 @@ def mask_personal_data(docs: DataFrame, store: Materializer) -> DataFrame:
     """``docs`` with every span found replaced by its kind, as in ``[EMAIL]``; ``n_chars``, if there, follows.
 
     Overlapping spans are masked together under the kind of the first. All other
-    columns, and texts without spans, stay as they are.
+    columns, whatever their names, and texts without spans stay as they are.
     """
     spans = find_personal_data(docs, store).where(F.size("spans") > 0).dropDuplicates(["doc_id", "text_key"])
     # Spans grow with the documents: hash them, and let the texts stream past unsorted.
-    spans = store.finish(spans.select(F.struct("doc_id", "text_key", "spans").alias("personal_data"))).hint("shuffle_hash")
+    spans = store.finish(spans.select(F.struct("doc_id", "text_key", "spans").alias("found"))).hint("shuffle_hash")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.schema.get_field_index("text")
-            texts = [_mask(t.as_py(), s.as_py()) for t, s in zip(batch.column(at), batch.column(batch.num_columns - 1), strict=True)]
-            columns = [pa.array(texts, pa.string()) if k == at else c for k, c in enumerate(batch.columns[:-1])]
-            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:-1])
-
-    key = F.col("personal_data")
-    joined = docs.join(spans, docs["doc_id"].eqNullSafe(key["doc_id"]) & (F.xxhash64(docs["text"]) == key["text_key"]), "left")
-    masked = joined.select(*docs.columns, key["spans"].alias("personal_spans")).mapInArrow(run, docs.schema)
+            columns = batch.column(0).flatten()
+            texts = [_mask(t.as_py(), s.as_py()) for t, s in zip(columns[at], batch.column(1), strict=True)]
+            columns[at] = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    names, at = docs.columns, docs.columns.index("text")
+    packed = docs.select(F.struct("*").alias("document"))
+    here, there = F.col("document"), F.col("found")
+    joined = packed.join(spans, here["doc_id"].eqNullSafe(there["doc_id"]) & (F.xxhash64(here["text"]) == there["text_key"]), "left")
+    masked = joined.select("document", there["spans"].alias("spans")).mapInArrow(run, docs.schema)
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else masked
 
 
