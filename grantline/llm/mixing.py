@@ -44,10 +44,10 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: f
     return levels.select("source", "source_size", F.least("stop", F.coalesce(level * F.col("weight"), "stop")).alias("target"))
 
 
-def _chance(seed: Column | int) -> Column:
+def _chance(seed: Column | int, doc_id: Column | str = "doc_id") -> Column:
     """A number from 0 to 1 that depends only on the document and the seed."""
     seed = F.lit(seed) if isinstance(seed, int) else seed
-    return F.pmod(F.xxhash64("doc_id", seed), F.lit(2**40)) / F.lit(float(2**40))
+    return F.pmod(F.xxhash64(doc_id, seed), F.lit(2**40)) / F.lit(float(2**40))
 
 
 def source_rates(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: float = 3.0) -> DataFrame:
@@ -72,10 +72,10 @@ def _same_source(rows: DataFrame, rates: DataFrame) -> DataFrame:
     return rows.join(of, rows["source"].eqNullSafe(of["rate_source"])).drop("rate_source")
 
 
-def copies() -> Column:
+def copies(doc_id: Column | str = "doc_id") -> Column:
     """How often a document joined to its source's rate is emitted."""
     whole = F.floor("rate")
-    return whole + (_chance(F.col("seed")) < F.col("rate") - whole).cast("long")
+    return whole + (_chance(F.col("seed"), doc_id) < F.col("rate") - whole).cast("long")
 
 
 def _sizes(docs: DataFrame, store: Materializer) -> DataFrame:
@@ -95,14 +95,15 @@ def plan_mix(docs: DataFrame, store: Materializer, weights: tuple[int, ...] = WE
 
 
 def mix(docs: DataFrame, store: Materializer, weights: tuple[int, ...] = WEIGHTS, most: float = 3.0) -> DataFrame:
-    """The rows of ``docs``, each as often as the mix takes it."""
-    rates = store.write(source_rates(_sizes(docs, store), weights, most))
-    of = rates.select(F.struct(F.col("source").alias("name"), "rate", "seed").alias("mix_rate"))
-    chance = F.pmod(F.xxhash64("doc_id", F.col("mix_rate.seed")), F.lit(2**40)) / F.lit(float(2**40))
-    whole = F.floor("mix_rate.rate")
-    times = (whole + (chance < F.col("mix_rate.rate") - whole).cast("long")).cast("int")
-    joined = docs.join(of, docs["source"].eqNullSafe(F.col("mix_rate.name")))
-    return joined.withColumn("mix_rate", F.explode(F.array_repeat(F.lit(0), times))).select(*docs.columns)
+    """The rows of ``docs``, each as often as the mix takes it.
+
+    Nulls and repeated rows count as in ``plan_mix``; all columns, whatever their names, stay as they are.
+    """
+    rates = store.write(source_rates(_sizes(docs, store), weights, most)).withColumnRenamed("source", "rate_source")
+    packed = docs.select(F.struct("*").alias("document"))
+    joined = packed.join(rates, F.col("document")["source"].eqNullSafe(F.col("rate_source")))
+    times = copies(F.col("document")["doc_id"]).cast("int")
+    return joined.select("document", F.explode(F.array_repeat(F.lit(0), times))).select("document.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,3 +45,10 @@ def test_no_rows_and_no_words(documents, store):
     assert plan_mix(documents([]), store).count() == 0
     assert [r.taken for r in plan_mix(documents([None, ""]), store).collect()] == [0, 0]
     assert mix(documents([]), store).count() == 0
+
+
+def test_columns_of_any_name_stay(documents, store):
+    docs = documents(["a b c", "d e", None]).selectExpr("*", "1 mix_rate", "2 rate", "3 seed", "4 document", "'x' rate_source")
+    mixed = mix(docs, store)
+    assert mixed.schema == docs.schema
+    assert {r.text: r[5:] for r in mixed.collect()} == {"a b c": (1, 2, 3, 4, "x"), "d e": (1, 2, 3, 4, "x"), None: (1, 2, 3, 4, "x")}
