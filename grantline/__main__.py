@@ -24,9 +24,12 @@ from grantline.plans import (
     audits,
     citations,
     curate,
+    influence,
     load,
     networks,
+    ownership,
     profiles,
+    refresh,
     reports,
     search,
     trends,
@@ -34,7 +37,7 @@ from grantline.plans import (
 from grantline.plans.catalog import RawTables
 from grantline.session import configure
 
-MODULES = (analytics, approx, audits, citations, curate, load, networks, profiles, reports, search, trends)
+MODULES = (analytics, approx, audits, citations, curate, influence, load, networks, ownership, profiles, refresh, reports, search, trends)
 
 
 def jobs() -> dict:

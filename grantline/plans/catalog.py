@@ -4,8 +4,9 @@
 
 * a folder of raw bulk tables (``raw_patent.parquet`` ...): the curated tables
   are built lazily from them, and only the parts a job needs are planned;
-* a folder written by ``load_curated_tables`` (``patents/`` ...): the curated
-  tables are read as they were written;
+* a folder written by ``load_curated_tables`` (``patents/`` ...), or the newest
+  version in one kept by ``refresh_curated_tables``: the curated tables are
+  read as they were written;
 * a ``Tables`` object, returned as it is.
 
 In production the load runs once and every report reads the curated folder;
@@ -22,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from grantline.functions.text import MISSING_TOKENS
 from grantline.plans import curate
 from grantline.schemas import CURATED_TABLES, RAW_COLUMNS
-from grantline.sources.raw import UNTRIMMED_TABLES, clean_strings, read_tsv
+from grantline.sources.raw import MULTILINE_TABLES, UNTRIMMED_TABLES, clean_strings, read_tsv
+from grantline.sources.versions import newest_version
 
 
 class Tables:
@@ -72,7 +74,7 @@ class RawTables(Tables):
                 return clean_strings(columns, self.tokens, trim=name not in UNTRIMMED_TABLES)
             if file_name.endswith((".tsv", ".tsv.gz", ".txt")):
                 return read_tsv(self.spark, path, RAW_COLUMNS[name], tokens=self.tokens,
-                                trim=name not in UNTRIMMED_TABLES)
+                                trim=name not in UNTRIMMED_TABLES, multiline=name in MULTILINE_TABLES)
         raise FileNotFoundError(f"no raw input for {name} in {self.raw_dir}")
 
     def raw(self, name: str) -> DataFrame:
@@ -137,7 +139,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def catalog(spark: SparkSession, source) -> Tables:
-    """The ``Tables`` of ``source``: a raw folder, a curated folder or a ``Tables``."""
+    """The ``Tables`` of ``source``: a raw folder, a curated folder (its newest version) or a ``Tables``."""
     if isinstance(source, Tables):
         return source
     path = str(source)
@@ -145,7 +147,8 @@ def catalog(spark: SparkSession, source) -> Tables:
         spark, os.path.join(path, "raw_patent.parquet")
     ):
         return CuratedTables(spark, path)
-    return RawTables(spark, path)
+    newest = newest_version(spark, path)
+    return CuratedTables(spark, newest) if newest else RawTables(spark, path)
 
 
 def query_tables(spark: SparkSession, source, sql: str, args: dict | None = None) -> DataFrame:

@@ -9,15 +9,19 @@ scanned a second time for its count.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from grantline.plans.catalog import catalog
+from grantline.functions.text import MISSING_TOKENS
+from grantline.plans.catalog import RawTables, catalog
 from grantline.plans.sqltext import over_raw
 from grantline.schemas import CURATED_TABLES
+from grantline.session import together
 from grantline.sources.sinks import CSV_WRITE_OPTIONS, scratch_dir
 
 EXPORTED_TABLES = ("patents", "inventors", "companies")
@@ -85,6 +89,43 @@ def load_curated_tables(spark: SparkSession, source, out_dir: str | None = None,
     return _counts_frame(spark, counts, "table_name")
 
 
+#: The names under which the bulk files are delivered.
+BULK_FILES = {
+    "raw_location": "g_location_disambiguated.tsv",
+    "raw_application": "g_application.tsv",
+    "raw_patent": "g_patent.tsv",
+    "raw_inventor": "g_inventor_disambiguated.tsv",
+    "raw_assignee": "g_assignee_disambiguated.tsv",
+    "raw_uspc": "g_uspc_at_issue.tsv",
+    "raw_citation": "g_us_patent_citation.tsv",
+}
+
+
+def load_bulk_download(spark: SparkSession, source: str, out_dir: str | None = None, files: dict[str, str] | None = None,
+                       tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
+    """Load the seven bulk files of the folder ``source`` as downloaded, in the order of their lines.
+
+    ``files`` renames inputs that are delivered under other names than ``BULK_FILES``. ``tokens`` are the values read as
+    missing; without ``NA``, the country code of Namibia survives. Writes the six curated tables and the
+    clean CSV exports, and returns ``table_name, row_count, null_values``, the nulls counted over all columns.
+    """
+    t = RawTables(spark, source, tokens, BULK_FILES | (files or {}))
+    root = out_dir or scratch_dir(spark, "warehouse")
+
+    def write(name: str) -> Callable[[], tuple[str, int, int]]:
+        def run() -> tuple[str, int, int]:
+            df, seen = t.table(name), Observation()
+            nulls = reduce(Column.__add__, [F.count_if(F.col(c).isNull()) for c in df.columns])
+            df.observe(seen, F.count(F.lit(1)).alias("rows"), nulls.alias("nulls")).write.mode("overwrite").parquet(os.path.join(root, name))
+            return name, seen.get["rows"], seen.get["nulls"]
+
+        return run
+
+    counts = together([write(name) for name in CURATED_TABLES])
+    export_clean_csv(spark, root, os.path.join(root, "exports"))
+    return spark.createDataFrame(counts, "table_name string, row_count long, null_values long")
+
+
 # SQL restatements: rows per written table, and rows per clean export.
 LOAD_CURATED_TABLES_SQL = over_raw("""
 SELECT 'patents' AS table_name, count(*) AS row_count FROM patents

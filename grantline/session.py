@@ -10,6 +10,8 @@ a large cluster.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -50,3 +52,9 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return configure(spark)
+
+
+def together(jobs: Iterable[Callable[[], object]], most: int = 8) -> list:
+    """The results of independent jobs, in order, submitted at once so that small ones don't leave the cluster idle."""
+    with ThreadPoolExecutor(max_workers=most) as pool:
+        return [running.result() for running in [pool.submit(job) for job in jobs]]

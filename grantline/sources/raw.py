@@ -19,6 +19,9 @@ from grantline.functions.text import MISSING_TOKENS, clean_string
 
 # Tables whose values keep their whitespace; only the tokens become NULL.
 UNTRIMMED_TABLES = frozenset({"raw_citation"})
+# Tables with free text, whose quoted values may hold line breaks. The files of all others, the
+# largest among them, hold one row per line, so several tasks can read parts of one file.
+MULTILINE_TABLES = frozenset({"raw_location", "raw_patent", "raw_inventor", "raw_assignee"})
 
 
 def clean_strings(df: DataFrame, tokens: Iterable[str] = MISSING_TOKENS, trim: bool = True) -> DataFrame:

@@ -118,3 +118,18 @@ def test_split_input_keeps_file_order(spark, tmp_path):
     a = sorted(map(tuple, catalog(spark, raw).patents.collect()), key=repr)
     b = sorted(map(tuple, catalog(spark, split).patents.collect()), key=repr)
     assert a == b
+
+
+def test_several_tasks_read_one_file_of_citations(spark, tmp_path):
+    from grantline.plans.catalog import RawTables
+
+    lines = ["patent_id\tcitation_patent_id\tcitation_category", *(f"P{k}\t{k}\tcited by examiner" for k in range(50_000))]
+    (tmp_path / "raw_citation.tsv").write_text("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", 200_000)
+        rows = RawTables(spark, str(tmp_path)).citations
+        assert rows.rdd.getNumPartitions() > 4
+        assert rows.selectExpr("count(*)", "count(distinct patent_id)", "max(int(citation_patent_id))").first()[:] == (50_000, 50_000, 49_999)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
