@@ -23,7 +23,9 @@ from grantline.plans import (
     approx,
     audits,
     citations,
+    cube,
     curate,
+    histories,
     influence,
     load,
     networks,
@@ -37,7 +39,7 @@ from grantline.plans import (
 from grantline.plans.catalog import RawTables
 from grantline.session import configure
 
-MODULES = (analytics, approx, audits, citations, curate, influence, load, networks, ownership, profiles, refresh, reports, search, trends)
+MODULES = (analytics, approx, audits, citations, cube, curate, histories, influence, load, networks, ownership, profiles, refresh, reports, search, trends)
 
 
 def jobs() -> dict:
