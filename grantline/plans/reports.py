@@ -9,7 +9,7 @@ year range), so gathering each into one array is bounded.
 from __future__ import annotations
 
 import os
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +18,8 @@ from grantline.functions.numbers import percent, scale_to_max
 from grantline.plans import analytics
 from grantline.plans.catalog import catalog
 from grantline.plans.sqltext import over_raw, sql_percent
-from grantline.sources.sinks import export_csv, scratch_dir, write_json
+from grantline.session import together
+from grantline.sources.sinks import export_csv, scratch_dir, write_json, write_table
 
 
 def category_mix(spark: SparkSession, source, n: int = 10) -> DataFrame:
@@ -74,59 +75,74 @@ def _top_with_id(spark, source, entity: str, table: str, n: int) -> DataFrame:
     return counts.orderBy(F.col("total_patents").desc(), F.col(entity).asc()).limit(n).withColumnRenamed(entity, "_id")
 
 
-def report_document(spark: SparkSession, source) -> DataFrame:
+def _in_order(name: str) -> list[Column]:
+    """The order of the rows of a report list."""
+    return {
+        "top_inventors": [F.col("total_patents").desc(), F.col("_id").asc()],
+        "top_companies": [F.col("total_patents").desc(), F.col("_id").asc()],
+        "country_trends": [F.col("total_patents").desc(), F.col("country").asc()],
+        "yearly_trends": [F.col("year")],
+        "top_categories": [F.col("patents").desc(), F.col("mainclass_id").asc()],
+    }[name]
+
+
+def report_lists(spark: SparkSession, source) -> dict[str, DataFrame]:
+    """The five lists that the CSV files and the document share, with the ids that order equal counts."""
+    t = catalog(spark, source)
+    return {
+        "top_inventors": _top_with_id(spark, t, "inventor_id", "inventors", 10).select("_id", "name", "country", "total_patents"),
+        "top_companies": _top_with_id(spark, t, "company_id", "companies", 10).select("_id", "name", "country", "total_patents"),
+        "country_trends": analytics.country_share(spark, t, 15, 4),
+        "yearly_trends": analytics.yearly_trend(spark, t, 1990, 2024),
+        "top_categories": analytics.top_categories(spark, t, 10),
+    }
+
+
+def report_document(spark: SparkSession, source, lists: dict[str, DataFrame] | None = None) -> DataFrame:
     """The report as one nested row (summary and five ordered lists)."""
     t = catalog(spark, source)
+    lists = lists or report_lists(spark, t)
 
     def rows(df: DataFrame) -> Column:
         return df.agg(F.count(F.lit(1))).scalar()
 
-    countries = analytics.country_share(spark, t, 15, 4)
-    yearly = analytics.yearly_trend(spark, t, 1990, 2024)
-    categories = analytics.top_categories(spark, t, 10)
+    def listed(name: str) -> Column:
+        return _as_list(lists[name], _in_order(name), [F.col(c) for c in lists[name].columns])
+
     return spark.range(1).select(
         F.struct(rows(t.patents).alias("total_patents"), rows(t.inventors).alias("total_inventors"),
                  rows(t.companies).alias("total_companies")).alias("summary"),
-        _ranked_list(_top_with_id(spark, t, "inventor_id", "inventors", 10), "name").alias("top_inventors"),
-        _ranked_list(_top_with_id(spark, t, "company_id", "companies", 10), "name").alias("top_companies"),
-        _as_list(countries, [F.col("total_patents").desc(), F.col("country").asc()],
-                 [F.col("country"), F.col("total_patents"), F.col("total_inventors"), F.col("share_pct")]
-                 ).alias("top_countries"),
-        _as_list(yearly, [F.col("year")], [F.col("year"), F.col("total_patents")]).alias("yearly_trends"),
-        _as_list(categories, [F.col("patents").desc(), F.col("mainclass_id").asc()],
-                 [F.col("mainclass_id"), F.col("patents")]).alias("top_categories"),
+        _ranked_list(lists["top_inventors"], "name").alias("top_inventors"),
+        _ranked_list(lists["top_companies"], "name").alias("top_companies"),
+        listed("country_trends").alias("top_countries"),
+        listed("yearly_trends").alias("yearly_trends"),
+        listed("top_categories").alias("top_categories"),
     )
 
 
-def report_tables(spark: SparkSession, source) -> dict[str, DataFrame]:
+def report_tables(spark: SparkSession, source, lists: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """The six report CSV datasets, by file name."""
     t = catalog(spark, source)
-    inventors = analytics.top_inventors(spark, t, 10).withColumnRenamed("total_patents", "patents")
-    companies = analytics.top_companies(spark, t, 10).drop("type").withColumnRenamed("total_patents", "patents")
-    ranking = analytics.inventor_ranking(spark, t, 20, with_percentage=False).withColumnRenamed(
-        "total_patents", "patents")
-    return {
-        "top_inventors": inventors,
-        "top_companies": companies,
-        "country_trends": analytics.country_share(spark, t, 15, 4),
-        "yearly_trends": analytics.yearly_trend(spark, t, 1990, 2024),
-        "top_categories": analytics.top_categories(spark, t, 10),
-        "inventor_ranking": ranking,
-    }
+    ordered = {name: df.orderBy(*_in_order(name)) for name, df in (lists or report_lists(spark, t)).items()}
+    for name, column in (("top_inventors", "inventor"), ("top_companies", "company")):
+        ordered[name] = ordered[name].select(F.col("name").alias(column), "country", F.col("total_patents").alias("patents"))
+    ranking = analytics.inventor_ranking(spark, t, 20, with_percentage=False).withColumnRenamed("total_patents", "patents")
+    return ordered | {"inventor_ranking": ranking}
 
 
 def patent_report(spark: SparkSession, source, out_dir: str | None = None, parallel: int = 6) -> DataFrame:
     """Write the six report CSV files and the JSON document; return the document row.
 
-    The CSV files are independent small jobs and run concurrently.
+    The lists are computed once, as concurrent jobs, and the files and the document are both made from them.
     """
     root = out_dir or scratch_dir(spark, "report")
     t = catalog(spark, source)
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        futures = [pool.submit(export_csv, df, root, name, True) for name, df in report_tables(spark, t).items()]
-        for f in futures:
-            f.result()
-    doc = report_document(spark, t)
+    staged = scratch_dir(spark, "report-lists")
+    computed = report_lists(spark, t)
+    paths = together([partial(write_table, df, staged, name) for name, df in computed.items()], parallel)
+    lists = {name: spark.read.schema(df.schema).parquet(path) for (name, df), path in zip(computed.items(), paths, strict=True)}
+    together([partial(export_csv, df, root, name, True) for name, df in report_tables(spark, t, lists).items()], parallel)
+    doc = report_document(spark, t, lists)
     write_json(doc, root, "patent_report")
     return spark.read.schema(doc.schema).json(os.path.join(root, "patent_report"))
 
