@@ -45,3 +45,28 @@ def patent_search(spark: SparkSession, source, query: str = "wireless antenna",
     matches = titles.where(F.exists("found", lambda times: times > 0)).select(
         "patent_id", "title", "year", F.round(score, 6).alias("score"))
     return top_n(matches, n, F.col("score").desc(), F.col("patent_id").asc())
+
+
+def emerging_terms(spark: SparkSession, source, recent: tuple[int, int] = (2020, 2024), earlier: tuple[int, int] = (1990, 2019),
+                   n: int = 50) -> DataFrame:
+    """The ``n`` terms of two title words that have become much more common among the patents of ``recent`` years.
+
+    ``score`` is the log-likelihood ratio of the term's two rates against one common rate, so a term must be both
+    more frequent than before and frequent enough to tell. A patent counts once per term; patents without a title
+    count for the rates. Only terms that gained are listed.
+    """
+    t = catalog(spark, source)
+    now, before = F.col("year").between(*recent), F.col("year").between(*earlier)
+    patents = t.patents.where(now | before).select(now.alias("now"), title_words(F.col("title")).alias("words"))
+    now_total, before_total = (float(x) for x in patents.agg(F.count_if("now"), F.count_if(~F.col("now"))).first())
+    pairs = F.zip_with(F.col("words"), F.slice("words", 2, F.greatest(F.size("words") - 1, F.lit(0))), lambda a, b: F.concat(a, F.lit(" "), b))
+    terms = patents.select("now", F.explode(F.array_distinct(F.array_compact(pairs))).alias("term")).groupBy("term").agg(
+        F.count_if("now").alias("recent_patents"), F.count_if(~F.col("now")).alias("earlier_patents"))
+    gained = terms.where(F.col("recent_patents") * before_total > F.col("earlier_patents") * now_total)
+    rate = (F.col("recent_patents") + F.col("earlier_patents")) / F.lit(now_total + before_total)
+
+    def part(count: str, total: float) -> Column:
+        return F.when(F.col(count) > 0, F.col(count) * F.log(F.col(count) / (rate * F.lit(max(total, 1.0))))).otherwise(0.0)
+
+    score = F.round(2 * (part("recent_patents", now_total) + part("earlier_patents", before_total)), 6).alias("score")
+    return top_n(gained.select("*", score), n, F.col("score").desc(), F.col("term").asc())

@@ -1,7 +1,12 @@
 """Title search and release comparison on small hand-written rows."""
 
 import math
+import re
 
+import pytest
+
+from grantline.plans import search as S
+from grantline.plans.catalog import catalog
 from grantline.plans.changes import table_changes
 from grantline.plans.search import patent_search
 
@@ -26,3 +31,23 @@ def test_changes_between_tables(spark):
     assert sorted(map(tuple, table_changes(old, new, "k").collect())) == [
         ("b", "changed", ["city", "name"]), ("c", "changed", ["city"]), ("d", "removed", []), ("e", "added", [])]
     assert table_changes(old, old, "k").isEmpty()
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_emerging_terms_equal_plain_counts(spark, request, folder):
+    source = request.getfixturevalue(folder)
+    counts, totals = {}, [0, 0]
+    for r in catalog(spark, source).patents.where("year between 1990 and 2024").collect():
+        words = re.findall(r"[^\W_]+", (r.title or "").casefold())
+        totals[r.year < 2020] += 1
+        for term in {f"{a} {b}" for a, b in zip(words, words[1:], strict=False)}:
+            counts.setdefault(term, [0, 0])[r.year < 2020] += 1
+    want = []
+    for term, pair in counts.items():
+        rate = sum(pair) / sum(totals)
+        if pair[0] / totals[0] > pair[1] / totals[1]:
+            want.append((-round(2 * sum(k * math.log(k / (rate * total)) for k, total in zip(pair, totals, strict=True) if k), 6), term, *pair))
+    got = [(-r.score, r.term, r.recent_patents, r.earlier_patents) for r in S.emerging_terms(spark, source).collect()]
+    assert [x[1:] for x in got] == [x[1:] for x in sorted(want)[:50]]
+    assert [x[0] for x in got] == pytest.approx([x[0] for x in sorted(want)[:50]], abs=1e-5)
+    assert S.emerging_terms(spark, source, recent=(1500, 1501)).count() == 0
