@@ -76,8 +76,8 @@ def class_turning_points(spark: SparkSession, source, first: int = 1976, last: i
     t = catalog(spark, source)
     counts = t.patents.where(F.col("year").between(first, last)).select("patent_id", "year").join(patent_classes(t), "patent_id").groupBy(
         "mainclass_id", "year").agg(F.count(F.lit(1)).alias("y"))
-    years = spark.range(first, last + 1).select(F.col("id").cast("int").alias("year"))
-    series = counts.select("mainclass_id").distinct().crossJoin(F.broadcast(years)).join(counts, ["mainclass_id", "year"], "left").select(
+    every_year = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("year")
+    series = counts.select("mainclass_id").distinct().select("mainclass_id", every_year).join(counts, ["mainclass_id", "year"], "left").select(
         "mainclass_id", (F.col("year") - first).cast("long").alias("x"), F.coalesce("y", F.lit(0)).alias("y"))
 
     def sums(where: Column) -> Column:
