@@ -151,8 +151,9 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return store.finish(labels.join(index, "k").join(names, "label").select("id", "component"))
 
 
-def smallest_labels(pairs: DataFrame, nodes: DataFrame, store: Materializer) -> DataFrame:
-    """``k, label``: the smallest key that each key of ``nodes`` (``k``) is connected to by ``pairs`` (``a, b``).
+def smallest_labels(pairs: DataFrame, nodes: DataFrame, store: Materializer, directed: bool = False) -> DataFrame:
+    """``k, label``: the smallest key that each key of ``nodes`` (``k``) is connected to by ``pairs`` (``a, b``),
+    or, if ``directed``, that it reaches by steps from ``a`` to ``b``.
 
     Min-label propagation with pointer jumping: each round a node takes the
     smallest of its own label, its neighbours' labels and its label's label. Labels
@@ -161,7 +162,7 @@ def smallest_labels(pairs: DataFrame, nodes: DataFrame, store: Materializer) ->
     instead of one hop per round. Only labels in use are looked up, and they
     become fewer each round. Each round's labels are written by ``store``.
     """
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = pairs if directed else pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = store.write(both.where(F.col("a") != F.col("b")).distinct())
     labels = store.write(nodes.select("k", F.col("k").alias("label")))
     changed = 1
@@ -182,6 +183,63 @@ def smallest_labels(pairs: DataFrame, nodes: DataFrame, store: Materializer) ->
     return labels.select("k", "label")
 
 
+def cyclic_groups(edges: DataFrame, store: Materializer) -> DataFrame:
+    """``k, label``: keys that reach each other along ``edges`` (``src, dst``), with the smallest key of their group.
+
+    Keys outside any cycle are left out or are their own label. Each pass first drops the edges that no cycle can
+    hold, as nothing leads to them or on from them. Among the others, a key belongs with the smallest key that reaches
+    it if it reaches that key too; all such groups are found at once and taken out, until no edge is left.
+    """
+    found = store.write(edges.select(F.col("src").alias("k"), F.col("src").alias("label")).limit(0))
+    left, seen = store.write_observed(edges.select("src", "dst"), F.count(F.lit(1)).alias("n"))
+    while seen["n"]:
+        before = None
+        while seen["n"] != before:
+            before, old = seen["n"], left
+            onward = old.join(old.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi")
+            left, seen = store.write_observed(
+                onward.join(old.select(F.col("dst").alias("src")).distinct(), "src", "left_semi").select("src", "dst"),
+                F.count(F.lit(1)).alias("n"))
+            store.release(old)
+        if not before:
+            break
+        keys = left.select(F.col("src").alias("k")).distinct()
+        first = smallest_labels(left.select(F.col("dst").alias("a"), F.col("src").alias("b")), keys, store, directed=True)
+        source, target = (first.select(F.col("k").alias(c), F.col("label").alias(f"{c}_first")) for c in ("src", "dst"))
+        same = left.join(source, "src").join(target, "dst").where("src_first = dst_first")
+        back = smallest_labels(same.select(F.col("src").alias("a"), F.col("dst").alias("b")), keys, store, directed=True)
+        groups = store.write(first.join(back, ["k", "label"]))
+        found = store.write(found.unionByName(groups))
+        left, seen = store.write_observed(
+            left.join(groups.select(F.col("k").alias("src")), "src", "left_anti").join(
+                groups.select(F.col("k").alias("dst")), "dst", "left_anti"), F.count(F.lit(1)).alias("n"))
+    return found
+
+
+def along_edges(edges: DataFrame, starts: DataFrame, combine, store: Materializer) -> tuple[DataFrame, int]:
+    """Values that every key gets from all keys before it: ``k, value, done``, and the number of keys done.
+
+    A key's value combines (``F.sum`` or ``F.max``) its own start (``k, value``) with ``value + weight`` of each
+    edge (``src, dst, weight``) into it. A round passes on the values that have become final, so there are as many
+    rounds as the longest chain has steps, each a single job. Keys on a cycle or behind one are never done.
+    """
+    into = edges.groupBy(F.col("dst").alias("k")).agg(F.count(F.lit(1)).alias("n"))
+    ready = F.count_if(F.col("waits") == 0).alias("ready")
+    state, seen = store.write_observed(
+        starts.join(into, "k", "left").select("k", F.coalesce("n", F.lit(0)).alias("waits"), "value"), ready)
+    done = 0
+    while seen["ready"]:
+        done += seen["ready"]
+        sent = state.where("waits = 0").select(F.col("k").alias("src"), "value").join(edges, "src").select(
+            F.col("dst").alias("k"), F.lit(-1).cast("long").alias("waits"), (F.col("value") + F.col("weight")).alias("value"))
+        kept = state.select("k", F.when(F.col("waits") == 0, -1).otherwise(F.col("waits")).alias("waits"), "value")
+        new, seen = store.write_observed(
+            kept.unionByName(sent).groupBy("k").agg(F.sum("waits").alias("waits"), combine("value").alias("value")), ready)
+        store.release(state)
+        state = new
+    return state.select("k", "value", (F.col("waits") < 0).alias("done")), done
+
+
 def ordered_ids(store: Materializer, nodes: DataFrame) -> DataFrame:
     """``id, k``: a dense long key for each distinct ``id``, increasing in id order.
 
