@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantline.functions.text import MISSING_TOKENS
 from grantline.plans import curate
-from grantline.schemas import CURATED_TABLES, RAW_COLUMNS
+from grantline.schemas import CURATED_TABLES, OTHER_RAW_COLUMNS, RAW_COLUMNS
 from grantline.sources.raw import MULTILINE_TABLES, UNTRIMMED_TABLES, clean_strings, read_tsv
 from grantline.sources.versions import newest_version
 
@@ -64,16 +64,17 @@ class RawTables(Tables):
 
     def _read(self, name: str) -> DataFrame:
         given = self.files.get(name)
+        wanted = (RAW_COLUMNS | OTHER_RAW_COLUMNS)[name]
         candidates = [given] if given else [f"{name}.parquet", f"{name}.tsv"]
         for file_name in candidates:
             path = os.path.join(self.raw_dir, file_name)
             if not path_exists(self.spark, path):
                 continue
             if file_name.endswith(".parquet"):
-                columns = self.spark.read.parquet(path).select(*RAW_COLUMNS[name])
+                columns = self.spark.read.parquet(path).select(*wanted)
                 return clean_strings(columns, self.tokens, trim=name not in UNTRIMMED_TABLES)
             if file_name.endswith((".tsv", ".tsv.gz", ".txt")):
-                return read_tsv(self.spark, path, RAW_COLUMNS[name], tokens=self.tokens,
+                return read_tsv(self.spark, path, wanted, tokens=self.tokens,
                                 trim=name not in UNTRIMMED_TABLES, multiline=name in MULTILINE_TABLES)
         raise FileNotFoundError(f"no raw input for {name} in {self.raw_dir}")
 

@@ -24,6 +24,11 @@ RAW_COLUMNS: dict[str, list[str]] = {
 
 RAW_TABLES = tuple(RAW_COLUMNS)
 
+# Raw tables that single jobs read and the load does without.
+OTHER_RAW_COLUMNS: dict[str, list[str]] = {
+    "raw_transfer": ["line_no", "patent_id", "from_assignee_id", "to_assignee_id", "conveyance", "execution_date"],
+}
+
 
 _TYPES = {
     "string": T.StringType(),

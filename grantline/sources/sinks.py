@@ -113,7 +113,8 @@ class Materializer:
         self.count += 1
         path = f"{self.root}/step-{self.count:05d}"
         df.write.parquet(path)
-        self._steps[path] = self.spark.read.parquet(path)
+        # With the schema given, no job has to read it from the files first.
+        self._steps[path] = self.spark.read.schema(df.schema).parquet(path)
         return self._steps[path]
 
     def write_observed(self, df: DataFrame, *metrics) -> tuple[DataFrame, dict]:
