@@ -41,3 +41,10 @@ def test_top_k_per_class_limits_before_shuffle(spark, sf001):
     df.collect()
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in text
+
+
+def test_the_rows_of_an_inventor_are_brought_together_once(spark, sf001):
+    df = trends.company_inventor_mobility(spark, sf001)
+    df.collect()
+    final = plan_text(df).split("Initial Plan")[0]
+    assert final.count("Exchange hashpartitioning(inventor_id") == 1
