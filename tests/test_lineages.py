@@ -6,8 +6,10 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
+from grantline.operators.graph import along_edges
 from grantline.plans.catalog import Tables, catalog
 from grantline.plans.lineages import citation_main_paths
+from grantline.sources.sinks import Materializer
 
 
 def grouped(pairs):
@@ -90,3 +92,22 @@ def test_nothing_but_circles(spark, pairs):
 def test_whole_tables(spark, odd):
     pairs = catalog(spark, odd).citations.dropna(subset=["patent_id", "citation_patent_id"]).select("patent_id", "citation_patent_id").collect()
     check(citation_main_paths(spark, odd).collect(), {tuple(p) for p in pairs})
+
+
+def test_rounds_carry_only_keys_that_wait(spark):
+    class Counting(Materializer):
+        rows = 0
+
+        def write_observed(self, df, *metrics):
+            out, seen = super().write_observed(df, *metrics)
+            self.rows += out.count()
+            return out, seen
+
+    store = Counting(spark, "waiting")
+    # 200 keys that are done at once, next to a chain of 12.
+    edges = spark.range(11).selectExpr("id src", "id + 1 dst")
+    starts = spark.range(212).selectExpr("id k", "cast(id = 0 or id > 11 as double) value")
+    final, _, waiting = along_edges(edges, starts, {"value": (F.col("value") * 2, F.sum)}, store)
+    assert waiting == 0 and {r.k: r.value for r in final.collect()} == {k: 2.0**k if k < 12 else 1.0 for k in range(212)}
+    assert store.rows == 212 + sum(range(12))
+    store.close()
