@@ -64,6 +64,14 @@ def test_page_rank_small_graph(spark):
     assert sum(got.values()) == pytest.approx(1.0, abs=1e-9)
 
 
+def test_page_rank_as_exact_as_the_numbers_allow(spark):
+    edges = [(k, (7 * k + j) % 40) for k in range(40) for j in (1, 2, 5) if k % 5]
+    edges = sorted({e for e in edges if e[0] != e[1]})
+    got = page_rank(spark.createDataFrame(edges, "src long, dst long"), spark.range(40), damping=0.5, tol=1e-18).collect()
+    want = dense_page_rank(range(40), edges, 0.5)
+    assert {r["id"]: r["score"] for r in got} == pytest.approx(want, abs=1e-14)
+
+
 def test_citation_rank_matches_dense_solve(spark):
     import os
 
