@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from grantline.operators.graph import bounded_reach, page_rank
+from grantline.operators.graph import bounded_reach, page_rank, reach_counts
 from grantline.plans import citations as C
 from grantline.plans.sqltext import over_raw
 from grantline.sources.sinks import Materializer
@@ -99,6 +99,18 @@ def test_bounded_reach_brute_force(spark):
         assert got == want
 
 
+@pytest.mark.parametrize("most", [3, 100_000])
+def test_reach_counts_equal_the_pairs(spark, most):
+    # Key 0 is led to by most others and leads on; 1 and 2 are on a circle; many keys have a single edge into them.
+    edges = [(k, 0) for k in range(3, 40)] + [(0, 1), (1, 2), (2, 1), (2, 2)] + [(k, k // 3) for k in range(12, 40)] + [(k, 100 + k) for k in range(30)]
+    e_df = spark.createDataFrame(sorted(set(edges)), "src long, dst long")
+    for k in (1, 2, 3):
+        store = Materializer(spark, "reach")
+        pairs = bounded_reach(e_df, k, store).where("src != dst").groupBy("dst").count().collect()
+        assert {r.k: r.reach for r in reach_counts(e_df, k, store, most).collect() if r.reach} == {r.dst: r["count"] for r in pairs}
+        store.close()
+
+
 def test_only_the_result_of_a_run_stays(spark):
     store = Materializer(spark, "finish")
     first = store.write(spark.range(3))
