@@ -75,7 +75,7 @@ def _different(known: DataFrame, most: int | None) -> DataFrame:
     label = F.struct("blocked", "suffix", "suffix_share", *LEXICAL)
     each = known.groupBy("key").agg(F.max(label).alias("label")).select("key", "label.*", F.lit(1.0).alias("weight"))
     if most is None:
-        return each
+        return each.orderBy("blocked", "key")  # in a fixed order, reruns give the same trees
     count = {r.blocked: r["count"] for r in each.groupBy("blocked").count().collect()}
     half = max(1, most // 2)
     taken = [each.where(F.col("blocked") == kind).orderBy("key").limit(half).withColumn("weight", F.lit(max(1.0, n / half)))
